@@ -38,6 +38,7 @@ from amity.plans import inputs
 from amity.session import new_run_dir
 from amity.sources import layouts
 from amity.sources.profiles import kept_lines, last_per_user
+from amity.sources.requests import request_summary
 from amity.sources import tables
 
 
@@ -136,9 +137,32 @@ def pair_friend_states(edges: DataFrame, profile_lines: DataFrame, pairs: DataFr
     return collect_labels(labelled, ["user_a", "user_b"], "common")
 
 
-def mutual_friend_states_report(spark: SparkSession, tables_dir: str, a: int, b: int,
+def most_requested_friend_pair(spark: SparkSession, tables_dir: str) -> tuple[int, int]:
+    """The friend pair asked about most often (ties to the smaller pair).
+
+    Used when a single-pair report runs without a pair; only one row reaches
+    the driver.  Falls back to the smallest friend pair when nobody asked.
+    """
+    raw = tables.pair_requests(spark, tables_dir)
+    friends = inputs.pairs(spark, tables_dir)
+    asked = request_summary(raw).join(friends, ["user_a", "user_b"], "left_semi")
+    best = top_k(asked, "requests", 1, ["user_a", "user_b"]).collect()
+    if not best:
+        best = friends.orderBy("user_a", "user_b").limit(1).collect()
+    if not best:
+        raise ValueError("the friend lists hold no friend pair")
+    return int(best[0]["user_a"]), int(best[0]["user_b"])
+
+
+def mutual_friend_states_report(spark: SparkSession, tables_dir: str,
+                                a: int | None = None, b: int | None = None,
                                 out_dir: str | None = None) -> DataFrame:
-    """``name:state`` of every common friend of users ``a`` and ``b`` (either order)."""
+    """``name:state`` of every common friend of users ``a`` and ``b`` (either order).
+
+    Without a pair, the most requested friend pair is reported.
+    """
+    if a is None or b is None:
+        a, b = most_requested_friend_pair(spark, tables_dir)
     out = out_dir or new_run_dir(spark, "mutual_friend_states_report")
     lo, hi = min(a, b), max(a, b)
     pair = spark.createDataFrame([(lo, hi)], "user_a bigint, user_b bigint")
@@ -157,14 +181,18 @@ def pair_request_friend_states(spark: SparkSession, tables_dir: str) -> DataFram
                               inputs.requested_pairs(spark, tables_dir))
 
 
-def mutual_friend_states_by_label(spark: SparkSession, tables_dir: str, a: int, b: int,
+def mutual_friend_states_by_label(spark: SparkSession, tables_dir: str,
+                                  a: int | None = None, b: int | None = None,
                                   out_dir: str | None = None) -> DataFrame:
     """Label-matching form of the states report: equal ``name:state`` counts as one person.
 
     The labelled lists of ``a`` (if ``a`` lists ``b``) and of ``b`` (if ``b``
     lists ``a``) are pooled; a label seen ``n`` times is reported ``n - 1``
-    times, sorted by text.
+    times, sorted by text.  Without a pair, the most requested friend pair is
+    reported.
     """
+    if a is None or b is None:
+        a, b = most_requested_friend_pair(spark, tables_dir)
     out = out_dir or new_run_dir(spark, "mutual_friend_states_by_label")
     lo, hi = min(a, b), max(a, b)
     edges = _pair_edges(inputs.edges(spark, tables_dir), lo, hi)
