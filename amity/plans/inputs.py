@@ -1,25 +1,74 @@
-"""Parsed inputs shared by the jobs, built lazily from the line tables."""
+"""Parsed inputs shared by the jobs.
+
+Parsing the line tables (splitting, validating, de-duplicating) is the most
+expensive common step, and most jobs need the parsed edges or profiles
+several times over.  Each parsed input is therefore written once per input
+file version as a table in the shared folder and every job of the session
+reads that table.  The key is the source file's path, length and
+modification time, so a changed input is parsed again.
+"""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.operators.edges import friend_pairs
+from amity.session import path_exists, shared_dir
 from amity.sources import adjacency, events, profiles, requests, tables
 
+_WRITTEN: dict[tuple, str] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    if status.isDirectory():
+        summary = fs.getContentSummary(hpath)
+        size = summary.getLength()
+        mtime = max([s.getModificationTime() for s in fs.listStatus(hpath)] or [status.getModificationTime()])
+    else:
+        size, mtime = status.getLen(), status.getModificationTime()
+    return f"{fs.makeQualified(hpath).toString()}|{size}|{mtime}"
+
+
+def _written(spark: SparkSession, name: str, sources: list[str],
+             build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` written once per source version and session; read back as a table."""
+    stamp = "\n".join(_stamp(spark, p) for p in sources)
+    key = (spark.sparkContext.applicationId, name, stamp)
+    path = _WRITTEN.get(key)
+    if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
+        digest = hashlib.sha1(f"{key}".encode()).hexdigest()[:16]
+        path = f"{shared_dir(spark)}/amity-inputs/{name}-{digest}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            build().write.mode("overwrite").parquet(path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(path)
+
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct directed edges ``user_id, friend_id`` of the friend-list snapshot."""
-    return adjacency.friend_edges(tables.adjacency_lines(spark, tables_dir))
+    source = tables.table_path(tables_dir, tables.ADJACENCY_LINES)
+    return _written(spark, "edges", [source],
+                    lambda: adjacency.friend_edges(tables.adjacency_lines(spark, tables_dir)))
 
 
 def pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot friend pairs ``user_a < user_b`` (each lists the other)."""
-    return friend_pairs(edges(spark, tables_dir))
+    source = tables.table_path(tables_dir, tables.ADJACENCY_LINES)
+    return _written(spark, "pairs", [source], lambda: friend_pairs(edges(spark, tables_dir)))
 
 
 def current_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.current_profiles(tables.profile_lines(spark, tables_dir))
+    """One current profile per user."""
+    source = tables.table_path(tables_dir, tables.PROFILE_LINES)
+    return _written(spark, "profiles", [source],
+                    lambda: profiles.current_profiles(tables.profile_lines(spark, tables_dir)))
 
 
 def requested_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,4 +76,7 @@ def requested_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.clean_events(tables.friend_events(spark, tables_dir))
+    """Valid, deduplicated events of the change feed."""
+    source = tables.table_path(tables_dir, tables.FRIEND_EVENTS)
+    return _written(spark, "events", [source],
+                    lambda: events.clean_events(tables.friend_events(spark, tables_dir)))
