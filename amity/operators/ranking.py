@@ -48,3 +48,27 @@ def text_key(cols: list[str]) -> Column:
 
 def order_by_text_key(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.orderBy(text_key(cols))
+
+
+def rank_within_groups(df: DataFrame, group: str, order: str, path: str) -> DataFrame:
+    """Add ``rank`` (1, 2, ...) of each row within its ``group`` by ascending ``order``.
+
+    A window over the group would sort a hot group in one task.  Instead the
+    rows are range-partitioned on (group, order), so a large group spans many
+    partitions; each partition numbers its rows, the small table of
+    per-partition counts gives every partition's offset within the group, and
+    the rank is offset plus position.  The numbered rows are written to
+    ``path`` first so that partition ids are fixed.
+    """
+    spark = df.sparkSession
+    numbered = (df.repartitionByRange(group, order).sortWithinPartitions(group, order)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_pos", F.monotonically_increasing_id()))
+    numbered.write.mode("errorifexists").parquet(path)
+    stored = spark.read.parquet(path)
+    blocks = stored.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (stored.join(offsets.select("_pid", group, "_offset", "_first"), ["_pid", group])
+            .withColumn("rank", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
+            .drop("_pid", "_pos", "_offset", "_first"))

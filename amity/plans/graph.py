@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from amity.operators.common import common_neighbours, count_common
 from amity.operators.edges import friend_pairs, one_way_edges, out_degrees
-from amity.operators.ranking import top_k, top_k_per_group
+from amity.operators.ranking import top_k
+from amity.operators.recommend import recommend
 from amity.operators.triangles import list_triangles, triangle_closures, triangles_per_user
 from amity.plans import inputs
 
@@ -218,30 +219,6 @@ def _directed_common(out_edges: DataFrame, in_edges: DataFrame, pairs: DataFrame
 
 # ---------------------------------------------------------------- recommendations
 
-def recommend(edges: DataFrame, k: int = 10) -> DataFrame:
-    """``user_id, candidate_id, mutual_count, rank``: top ``k`` non-friends by common friends.
-
-    Candidates are users reached through a shared listed id ``c``: both u and
-    v list c.  Counting runs as a partial aggregate on (u, v); pairs where
-    either lists the other are removed with anti-joins on the edge key; the
-    per-user ranking is salted so one user with many candidates is ranked in
-    slices before the final top ``k``.
-    """
-    listers = edges.select(F.col("user_id").alias("u"), F.col("friend_id").alias("c"))
-    pairs = (listers.join(listers.select(F.col("u").alias("v"), "c"), "c")
-             .where(F.col("u") != F.col("v"))
-             .groupBy("u", "v").agg(F.count(F.lit(1)).alias("mutual_count")))
-    forward = edges.select(F.col("user_id").alias("u"), F.col("friend_id").alias("v"))
-    backward = edges.select(F.col("friend_id").alias("u"), F.col("user_id").alias("v"))
-    strangers = (pairs.join(forward, ["u", "v"], "left_anti")
-                 .join(backward, ["u", "v"], "left_anti"))
-    ranked = top_k_per_group(
-        strangers.select(F.col("u").alias("user_id"), F.col("v").alias("candidate_id"), "mutual_count"),
-        ["user_id"], [F.col("mutual_count").desc(), F.col("candidate_id")], k,
-        salt_cols=["candidate_id"])
-    return ranked.select("user_id", "candidate_id", "mutual_count", "rank")
-
-
 def friend_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For every user, the ``k`` non-friends sharing the most listed friends."""
     return recommend(inputs.edges(spark, tables_dir), k)
