@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from amity.operators.common import common_neighbours, count_common
 from amity.operators.edges import friend_pairs, one_way_edges, out_degrees
 from amity.operators.ranking import top_k
-from amity.operators.recommend import recommend
+from amity.operators.recommend import MAX_HEAVY, heavy_ids, recommend
 from amity.operators.triangles import list_triangles, triangle_closures, triangles_per_user
 from amity.plans import inputs
 
@@ -135,27 +135,50 @@ def adamic_adar_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- two steps away
 
-def two_step_pairs(edges: DataFrame) -> DataFrame:
-    """Distinct ``user_id, other`` with ``user_id -> w -> other`` for some ``w``.
+def two_step_counts(edges: DataFrame, max_heavy: int = MAX_HEAVY) -> DataFrame:
+    """``user_id, fof``: distinct ids two listing steps away, not the user and not listed by them.
 
-    The join on the middle user is the only way to enumerate exact two-step
-    reach; the distinct runs partially on the map side, and adaptive skew
-    handling splits a heavily listed middle user across tasks.
+    Steps through a *light* middle user (see :mod:`amity.operators.recommend`)
+    are enumerated; the lists of the few *heavy* ones are merged once per
+    signature (the set of heavy ids a user lists) instead of being copied to
+    every user who lists them.  With ``R_L`` the light reach and ``U`` the
+    signature's reach, ``|R| = |R_L| + |U| - |R_L ∩ U|``; the user and their
+    own friends found in ``R`` are then taken out.
     """
+    heavy = heavy_ids(edges, max_heavy)
     first = edges.select("user_id", F.col("friend_id").alias("mid"))
-    second = edges.select(F.col("user_id").alias("mid"), F.col("friend_id").alias("other"))
-    return first.join(second, "mid").select("user_id", "other").distinct()
+    second = edges.select(F.col("user_id").alias("mid"), F.col("friend_id").alias("x"))
+    light_first = first.where(~F.col("mid").isin(heavy)) if heavy else first
+    reach_light = light_first.join(second, "mid").select("user_id", "x").distinct()
+    sig = (first.where(F.col("mid").isin(heavy)).groupBy("user_id")
+           .agg(F.array_join(F.array_sort(F.collect_list("mid")), ",").alias("s"),
+                F.array_sort(F.collect_list("mid")).alias("sig")))
+    signature_reach = (sig.select("s", F.explode("sig").alias("mid")).distinct()
+                       .join(second, "mid").select("s", "x").distinct())
+    user_sig = sig.select("user_id", "s")
+    n_light = reach_light.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_light"))
+    n_sig = signature_reach.groupBy("s").agg(F.count(F.lit(1)).alias("n_sig"))
+    both = (reach_light.join(user_sig, "user_id").join(signature_reach, ["s", "x"], "left_semi")
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_both")))
+    near = (edges.select("user_id", F.col("friend_id").alias("x"))
+            .unionByName(edges.select("user_id", F.col("user_id").alias("x")).distinct()))
+    near_light = near.join(reach_light, ["user_id", "x"], "left_semi")
+    near_heavy = near.join(user_sig, "user_id").join(signature_reach, ["s", "x"], "left_semi").select("user_id", "x")
+    n_near = (near_light.unionByName(near_heavy).distinct()
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_near")))
+    users = edges.select("user_id").distinct()
+    total = (users.join(n_light, "user_id", "left").join(user_sig, "user_id", "left")
+             .join(n_sig, "s", "left").join(both, "user_id", "left").join(n_near, "user_id", "left"))
+    zero = F.lit(0)
+    fof = (F.coalesce("n_light", zero) + F.coalesce("n_sig", zero)
+           - F.coalesce("n_both", zero) - F.coalesce("n_near", zero))
+    return total.select("user_id", fof.cast("bigint").alias("fof"))
 
 
 def friends_of_friends_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``user_id, friends, fof``: distinct ids two listing steps away, not u and not listed by u."""
     edges = inputs.edges(spark, tables_dir)
-    reach = (two_step_pairs(edges)
-             .where(F.col("user_id") != F.col("other"))
-             .join(edges.select("user_id", F.col("friend_id").alias("other")),
-                   ["user_id", "other"], "left_anti"))
-    fof = reach.groupBy("user_id").agg(F.count(F.lit(1)).alias("fof"))
-    return (out_degrees(edges).join(fof, "user_id", "left")
+    return (out_degrees(edges).join(two_step_counts(edges), "user_id", "left")
             .select("user_id", F.col("degree").alias("friends"),
                     F.coalesce("fof", F.lit(0)).cast("bigint").alias("fof")))
 
