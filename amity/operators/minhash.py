@@ -1,0 +1,41 @@
+"""MinHash signatures and banding, for finding similar friend lists without comparing all pairs.
+
+Each list gets ``bands * rows`` minimum hash values (one seeded hash per
+position, the minimum over the list's ids, computed as partial ``min``
+aggregates).  Two lists with Jaccard similarity ``s`` agree on one position
+with probability ``s``, so they share at least one band of ``rows`` equal
+values with probability ``1 - (1 - s**rows)**bands``: 98% at ``s = 0.6`` and
+54% at ``s = 0.4`` for 30 bands of 4 rows.  Only users sharing a band bucket
+become candidate pairs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BANDS = 30
+ROWS = 4
+
+
+def minhash_bands(edges: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """``user_id, band, bucket``: one bucket key per user and band."""
+    positions = bands * rows
+    hashed = edges.select(
+        "user_id",
+        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.xxhash64(F.lit(i), "friend_id").alias("h"))
+                            for i in range(positions)])).alias("p"))
+    mins = (hashed.groupBy("user_id", F.col("p.i").alias("i"))
+            .agg(F.min("p.h").alias("h")))
+    band = (F.col("i") / rows).cast("int")
+    return (mins.groupBy("user_id", band.alias("band"))
+            .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "h")))).alias("bucket")))
+
+
+def candidate_pairs(bands: DataFrame) -> DataFrame:
+    """``user_a < user_b`` sharing a bucket in at least one band."""
+    left = bands.select(F.col("user_id").alias("user_a"), "band", "bucket")
+    right = bands.select(F.col("user_id").alias("user_b"), "band", "bucket")
+    return (left.join(right, ["band", "bucket"])
+            .where(F.col("user_a") < F.col("user_b"))
+            .select("user_a", "user_b").distinct())

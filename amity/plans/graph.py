@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from amity.operators.common import common_neighbours, count_common
 from amity.operators.edges import friend_pairs, one_way_edges, out_degrees
 from amity.operators.ranking import top_k
+from amity.operators.minhash import candidate_pairs, minhash_bands
 from amity.operators.recommend import MAX_HEAVY, heavy_ids, recommend
 from amity.operators.triangles import list_triangles, triangle_closures, triangles_per_user
 from amity.plans import inputs
@@ -240,6 +241,32 @@ def _directed_common(out_edges: DataFrame, in_edges: DataFrame, pairs: DataFrame
     return found_a.unionByName(found_b).distinct()
 
 
+# ---------------------------------------------------------------- similar lists
+
+def similar_user_pairs_approx(spark: SparkSession, tables_dir: str, min_list: int = 5,
+                              keep_at_least: float = 0.5) -> DataFrame:
+    """``user_a, user_b, similarity``: pairs of users whose friend lists largely overlap.
+
+    Candidates come from MinHash banding over the lists of users with at
+    least ``min_list`` ids, so only pairs that share a band bucket are ever
+    formed.  Each candidate's Jaccard similarity is then computed exactly
+    from its common-id count and the two list lengths, and pairs at or above
+    ``keep_at_least`` are returned.
+    """
+    edges = inputs.edges(spark, tables_dir)
+    degrees = out_degrees(edges)
+    eligible = degrees.where(F.col("degree") >= min_list).select("user_id")
+    listed = edges.join(eligible, "user_id", "left_semi")
+    cands = candidate_pairs(minhash_bands(listed))
+    counts = count_common(common_neighbours(listed, cands))
+    da = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
+    db = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
+    scored = counts.join(da, "user_a").join(db, "user_b").select(
+        "user_a", "user_b",
+        (F.col("mutual_count") / (F.col("deg_a") + F.col("deg_b") - F.col("mutual_count"))).alias("similarity"))
+    return scored.where(F.col("similarity") >= keep_at_least)
+
+
 # ---------------------------------------------------------------- recommendations
 
 def friend_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

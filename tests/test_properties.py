@@ -144,3 +144,33 @@ def test_triangle_estimate_within_bound(spark, data_root):
     est = graph.approx_triangle_count(spark, folder).first()
     assert est.edges == exact.edges
     assert abs(est.triangles_estimate - exact.triangles) <= 0.05 * exact.triangles
+
+
+def test_similar_pairs_bounds_on_planted_copies(spark, scratch):
+    # Made-up graph: 40 base lists of 12 ids, each copied with small changes.
+    rng = random.Random(7)
+    pool = list(range(5000, 5400))
+    lists = {}
+    uid = 100
+    for _ in range(40):
+        base = set(rng.sample(pool, 12))
+        lists[uid] = base
+        uid += 1
+        for _ in range(2):
+            copy = set(base)
+            for x in rng.sample(sorted(copy), rng.randint(0, 4)):
+                copy.discard(x)
+            copy |= set(rng.sample(pool, rng.randint(0, 3)))
+            lists[uid] = copy
+            uid += 1
+    lines = [f"{u}\t" + ",".join(map(str, sorted(v))) for u, v in lists.items()]
+    folder = write_tables(f"{scratch}/sim", lines)
+    users = [u for u, v in lists.items() if len(v) >= 5]
+    exact = {}
+    for a, b in itertools.combinations(sorted(users), 2):
+        exact[(a, b)] = len(lists[a] & lists[b]) / len(lists[a] | lists[b])
+    got = {(r.user_a, r.user_b): r.similarity for r in graph.similar_user_pairs_approx(spark, folder).collect()}
+    high = [p for p, j in exact.items() if j >= 0.6]
+    assert len(high) >= 20
+    assert sum(p in got for p in high) >= 0.95 * len(high)
+    assert all(exact[p] >= 0.4 and abs(got[p] - exact[p]) <= 0.1 for p in got)
