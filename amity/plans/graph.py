@@ -189,17 +189,31 @@ def approx_friends_of_friends_count(spark: SparkSession, tables_dir: str,
     """``user_id, friends, fof_estimate`` from HyperLogLog sketches, without the two-step join.
 
     Each user's list becomes one sketch; a user's two-step reach is the union
-    of the sketches of the users they list, so a heavily listed user's list is
-    summarized once instead of being copied to everyone who lists them.  The
+    of the sketches of the users they list.  The few heaviest ids are merged
+    per signature first, so their large sketches are never copied to
+    everyone who lists them.  The
     user and their own friends are then taken out exactly: the user is two
     steps from themselves when some friend lists them back, and a friend ``v``
     is two steps away when some other listed user lists ``v``.
     """
     edges = inputs.edges(spark, tables_dir)
+    heavy = heavy_ids(edges)
     sketches = edges.groupBy(F.col("user_id").alias("mid")).agg(
         F.hll_sketch_agg("friend_id", lg_k).alias("sk"))
-    reach = (edges.select("user_id", F.col("friend_id").alias("mid")).join(sketches, "mid")
-             .groupBy("user_id").agg(F.hll_union_agg("sk").alias("sk"))
+    steps = edges.select("user_id", F.col("friend_id").alias("mid"))
+    light_steps = steps.where(~F.col("mid").isin(heavy)) if heavy else steps
+    parts = light_steps.join(sketches, "mid").select("user_id", "sk")
+    if heavy:
+        # The sketches of the few heavy ids are merged once per signature (the
+        # set of heavy ids a user lists) and joined to users by signature,
+        # instead of copying a heavy id's sketch to everyone who lists it.
+        sig = (steps.where(F.col("mid").isin(heavy)).groupBy("user_id")
+               .agg(F.array_join(F.array_sort(F.collect_list("mid")), ",").alias("s"),
+                    F.array_sort(F.collect_list("mid")).alias("sig")))
+        per_sig = (sig.select("s", F.explode("sig").alias("mid")).distinct()
+                   .join(sketches, "mid").groupBy("s").agg(F.hll_union_agg("sk").alias("sk")))
+        parts = parts.unionByName(sig.join(per_sig, "s").select("user_id", "sk"))
+    reach = (parts.groupBy("user_id").agg(F.hll_union_agg("sk").alias("sk"))
              .select("user_id", F.hll_sketch_estimate("sk").alias("reach")))
     pairs = friend_pairs(edges)
     self_reached = (pairs.select(F.col("user_a").alias("user_id"))
