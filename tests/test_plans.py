@@ -34,9 +34,8 @@ def test_top_k_is_take_ordered(spark, data_root):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_pair_filter_runs_before_the_shuffle(spark, data_root):
+def test_pair_filter_reaches_the_scan(spark, data_root):
     edges = inputs.edges(spark, f"{data_root}/sf0.001")
-    df = edges.where(edges.user_id.isin(1, 2))
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    first_aggregate = text.find("Aggregate")
-    assert first_aggregate != -1 and text.find("Filter", first_aggregate) != -1
+    plan = _plan(edges.where(edges.user_id.isin(1, 2)))
+    pushed = plan[plan.find("PushedFilters:"):]
+    assert "In(user_id" in pushed.split("]")[0]
