@@ -74,10 +74,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, asked through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for code that must open a local file."""
     return path[5:] if path.startswith("file:") else path
 
 
 __all__ = ["build_session", "shared_dir", "new_run_dir", "ensure_checkpoint_dir",
-           "path_exists", "local_path", "DEFAULT_CONF"]
+           "path_exists", "is_directory", "local_path", "DEFAULT_CONF"]

@@ -8,8 +8,9 @@ from amity.plans import reports
 from amity.sources import layouts
 from tests.conftest import write_tables
 
-# Graph rebuilt from four published report rows: each pair is joined, and
-# each of the two users is joined to every listed common friend.
+# Made-up graph built from four report rows: each pair is joined, and each of
+# the two users is joined to every listed common friend.  The ids are chosen
+# so that numeric and text order of the keys differ.
 GOLDEN = {(0, 1): [5, 20], (20, 28193): [1], (28041, 28056): [6245, 28054, 28061],
           (6222, 19272): [19263, 19280, 19281, 19282]}
 
