@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from amity.sources import adjacency, profiles
+
 ADJACENCY_LINES = "adjacency_lines"
 PROFILE_LINES = "profile_lines"
 PAIR_REQUESTS = "pair_requests"
@@ -83,3 +85,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.shiftleft(F.col("block_start"), 23) + position).alias("line_no"),
         "line",
     )
+
+
+def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
+    """Friend-list text files at ``path`` as ``user_id, friends`` (one clean list per user)."""
+    return adjacency.friend_lists(adjacency.friend_edges(read_text_lines(spark, path)))
+
+
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """Profile text files at ``path`` as one typed, current profile per user."""
+    return profiles.current_profiles(read_text_lines(spark, path))

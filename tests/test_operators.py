@@ -55,3 +55,19 @@ def test_top_k_per_group_handles_a_large_group(spark):
     top = top_k_per_group(df, ["g"], [F.col("score").desc(), F.col("item")], 3, salt_cols=["item"])
     got = sorted((r.g, r.rank, r.item) for r in top.collect())
     assert got == [(1, 1, 6), (1, 2, 13), (1, 3, 20), (2, 1, 6), (2, 2, 5)]
+
+
+def test_read_adjacency_and_profiles_from_text(spark, scratch):
+    from amity.sources.tables import read_adjacency, read_profiles
+    os.makedirs(f"{scratch}/friends")
+    with open(f"{scratch}/friends/a.txt", "w") as fh:
+        fh.write("1\t2,3\n2\t1\n\n3\t1, 1,x\n")
+    with open(f"{scratch}/friends/b.txt", "w") as fh:
+        fh.write("1\t4\n")
+    lists = {r.user_id: list(r.friends) for r in read_adjacency(spark, f"{scratch}/friends").collect()}
+    assert lists == {1: [2, 3, 4], 2: [1], 3: [1]}
+    os.makedirs(f"{scratch}/people")
+    with open(f"{scratch}/people/a.txt", "w") as fh:
+        fh.write("1,Ann,Lee,1 Main St,Reno,Nevada,1,US,ann,7/4/1990\n2,Bo,Ray,bad\n")
+    people = read_profiles(spark, f"{scratch}/people").collect()
+    assert [(r.user_id, str(r.dob)) for r in people] == [(1, "1990-07-04")]
