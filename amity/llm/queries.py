@@ -8,10 +8,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import chat, classifier, contamination, licences, main_text, mixing, near_duplicates, quality_rules, secret_scan
+from amity.llm import chat, classifier, contamination, licences, main_text, mixing, near_duplicates, quality_rules, repeated_text, secret_scan
 from amity.llm.common import table, words
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    return repeated_text.remove_repeated_text(table(spark, folder, "documents")).drop("kept")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether the document is the one to keep."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
