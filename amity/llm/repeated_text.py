@@ -42,7 +42,9 @@ SMALL_IDS = 2_000_000
 _RANDOM = np.random.default_rng(20240301)
 _LETTERS = _RANDOM.integers(0, 2**62, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-ANCHORS = np.dtype([("anchor", "<i8"), ("around", "<i8"), ("doc", "<i8"), ("at", "<i4")])
+#: Columns of the packed anchors: type, and how many of its bytes are kept. Of the hashes 48 bits are
+#: enough, as surroundings are only compared where the anchor and its bucket agree too.
+ANCHORS = {"anchor": ("<i8", 6), "around": ("<i8", 6), "doc": ("<i8", 8), "at": ("<i4", 4)}
 
 
 def _bytes(text: str | None) -> bytes:
@@ -114,38 +116,49 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
             yield ids, texts
 
 
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """The columns one after another, each as all its first bytes, all its second bytes and so on.
+
+    Most of those bytes repeat, so they compress well.
+    """
+    parts = []
+    for values, (kind, kept) in zip(columns, ANCHORS.values()):
+        parts.append(values.astype(kind).view(np.uint8).reshape(len(values), -1)[:, :kept].T.tobytes())
+    return b"".join(parts)
+
+
+def _unpacked(packed: pd.Series) -> dict[str, np.ndarray]:
+    columns: dict[str, list] = {name: [] for name in ANCHORS}
+    for part in packed:
+        count, at = len(part) // sum(kept for _, kept in ANCHORS.values()), 0
+        for name, (kind, kept) in ANCHORS.items():
+            values = np.zeros((count, np.dtype(kind).itemsize), np.uint8)
+            values[:, :kept] = np.frombuffer(part, np.uint8, count * kept, at).reshape(kept, count).T
+            columns[name].append(values.view(kind)[:, 0])
+            at += count * kept
+    return {name: np.concatenate(column) for name, column in columns.items()}
+
+
 def _anchor_table(docs: DataFrame, buckets: int) -> DataFrame:
     """``bucket`` and ``anchors``: packed anchors of a few documents that fall into one bucket."""
     def pack(batches):
         for ids, texts in _pieces(batches):
             anchor, around, which, at = find_anchors(texts)
-            rows = np.empty(len(anchor), ANCHORS)
-            rows["anchor"], rows["around"], rows["doc"], rows["at"] = anchor, around, np.array(ids, np.int64)[which], at
             bucket = anchor.view(np.uint64) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             found, first = np.unique(bucket[order], return_index=True)
-            # Column by column, so that equal bytes lie together and compress.
-            packed = [b"".join(part[name].tobytes() for name in ANCHORS.names) for part in np.split(rows[order], first[1:])] if len(rows) else []
+            columns = [anchor, around, np.array(ids, np.int64)[which], at]
+            packed = [_packed([column[rows] for column in columns]) for rows in np.split(order, first[1:])] if len(found) else []
             yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(packed, pa.binary())], ["bucket", "anchors"])
 
     return docs.select("doc_id", "text").mapInArrow(pack, "bucket long, anchors binary")
 
 
-def _unpacked(parts: pd.Series) -> dict[str, np.ndarray]:
-    columns: dict[str, list] = {name: [] for name in ANCHORS.names}
-    for part in parts:
-        count, at = len(part) // ANCHORS.itemsize, 0
-        for name in ANCHORS.names:
-            columns[name].append(np.frombuffer(part, ANCHORS[name], count, at))
-            at += count * ANCHORS[name].itemsize
-    return {name: np.concatenate(column) for name, column in columns.items()}
-
-
 def _settle(frame: pd.DataFrame) -> pd.DataFrame:
     """Anchors of one bucket whose surroundings an earlier document has (``open`` false), or that need sorting (true)."""
     rows = _unpacked(frame["anchors"])
     order = np.lexsort((rows["doc"], rows["around"], rows["anchor"]))
-    anchor, around, doc, at = (rows[name][order] for name in ANCHORS.names)
+    anchor, around, doc, at = (rows[name][order] for name in ANCHORS)
     new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
     new_text = new_anchor | np.concatenate([[True], around[1:] != around[:-1]])
     text = np.cumsum(new_text) - 1
