@@ -70,7 +70,7 @@ def train_random_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray
     """Log-likelihood ratio, random against ordinary, of each pair of characters (128 x 128).
 
     Learns from about ``rows`` documents, chosen by hash.  Without any example
-    of a kind, its characters count as equally likely.
+    of a kind, all characters count as equally likely in it.
     """
     total = max(1, docs.count())
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < min(1.0, rows / total) * 1_000_000
@@ -81,8 +81,12 @@ def train_random_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray
     for row in pairs.collect():  # 2 * 128 * 128 rows at most
         counts[row.label, row.before, row.after] = row.times
     used = [ord(c) for c in "+/0123456789=ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz-"]
-    smooth = counts[:, :, used] + 0.5
-    chance = np.log(smooth / smooth.sum(2, keepdims=True))
+    # Pairs that were seen rarely fall back on how frequent the second character is. A random
+    # string may hold any character, whatever the examples were written in.
+    counts = counts[:, :, used]
+    frequent = (counts.sum(1) + 0.5) / (counts.sum(1) + 0.5).sum(1, keepdims=True)
+    frequent[1] = (frequent[1] + 1 / len(used)) / 2
+    chance = np.log((counts + 10 * frequent[:, None]) / (counts.sum(2, keepdims=True) + 10))
     ratio = np.zeros((128, 128))
     ratio[:, used] = chance[1] - chance[0]
     return ratio
