@@ -25,6 +25,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_day(c) -> Column:
+    """The UTC calendar day of a timestamp, in any session time zone."""
+    days = F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit(dt.date(1970, 1, 1)), days)
+
+
+def utc_hour(c) -> Column:
+    """The start of a timestamp's UTC hour, in any session time zone."""
+    hours = F.floor(F.unix_micros(_col(c)) / F.lit(3_600_000_000)).cast("bigint")
+    return F.timestamp_micros(hours * F.lit(3_600_000_000))
+
+
 def parse_id(c) -> Column:
     """A base-10 integer once surrounding spaces are trimmed, else NULL."""
     t = F.trim(_col(c))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.operators.common import common_neighbours, count_common
-from amity.operators.edges import friend_pairs, one_way_edges, out_degrees
+from amity.operators.edges import one_way_edges, out_degrees
 from amity.operators.ranking import top_k
 from amity.operators.minhash import candidate_pairs, minhash_bands
 from amity.operators.recommend import MAX_HEAVY, heavy_ids, recommend
@@ -68,14 +68,14 @@ def _pair_counts_with_zero(edges: DataFrame, pairs: DataFrame) -> DataFrame:
 def mutual_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``mutual_count, pairs``: how many friend pairs share how many friends (0 included)."""
     edges = inputs.edges(spark, tables_dir)
-    counts = _pair_counts_with_zero(edges, friend_pairs(edges))
+    counts = _pair_counts_with_zero(edges, inputs.pairs(spark, tables_dir))
     return counts.groupBy("mutual_count").agg(F.count(F.lit(1)).alias("pairs"))
 
 
 def friend_pairs_without_mutuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Friend pairs whose two lists share no id."""
     edges = inputs.edges(spark, tables_dir)
-    pairs = friend_pairs(edges)
+    pairs = inputs.pairs(spark, tables_dir)
     sharing = common_neighbours(edges, pairs).select("user_a", "user_b")
     return pairs.join(sharing, ["user_a", "user_b"], "left_anti")
 
@@ -88,7 +88,7 @@ def jaccard_friend_similarity(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     edges = inputs.edges(spark, tables_dir)
     degrees = out_degrees(edges)
-    counts = _pair_counts_with_zero(edges, friend_pairs(edges))
+    counts = _pair_counts_with_zero(edges, inputs.pairs(spark, tables_dir))
     da = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
     db = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
     joined = counts.join(da, "user_a").join(db, "user_b")
@@ -106,7 +106,7 @@ def closest_friend_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     friends is reduced on the map side.
     """
     edges = inputs.edges(spark, tables_dir)
-    counts = _pair_counts_with_zero(edges, friend_pairs(edges))
+    counts = _pair_counts_with_zero(edges, inputs.pairs(spark, tables_dir))
     both = (counts.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id"), "mutual_count")
             .unionByName(counts.select(F.col("user_b").alias("user_id"),
                                        F.col("user_a").alias("friend_id"), "mutual_count")))
@@ -215,7 +215,7 @@ def approx_friends_of_friends_count(spark: SparkSession, tables_dir: str,
         parts = parts.unionByName(sig.join(per_sig, "s").select("user_id", "sk"))
     reach = (parts.groupBy("user_id").agg(F.hll_union_agg("sk").alias("sk"))
              .select("user_id", F.hll_sketch_estimate("sk").alias("reach")))
-    pairs = friend_pairs(edges)
+    pairs = inputs.pairs(spark, tables_dir)
     self_reached = (pairs.select(F.col("user_a").alias("user_id"))
                     .unionByName(pairs.select(F.col("user_b").alias("user_id"))).distinct()
                     .withColumn("self", F.lit(1)))

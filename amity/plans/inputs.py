@@ -51,6 +51,12 @@ def _written(spark: SparkSession, name: str, sources: list[str],
     return spark.read.parquet(path)
 
 
+def written_once(spark: SparkSession, name: str, tables_dir: str, sources: tuple[str, ...],
+                 build: Callable[[], DataFrame]) -> DataFrame:
+    """A table that several jobs derive from the ``sources``, built once per version of them."""
+    return _written(spark, name, [tables.table_path(tables_dir, source) for source in sources], build)
+
+
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct directed edges ``user_id, friend_id`` of the friend-list snapshot."""
     source = tables.table_path(tables_dir, tables.ADJACENCY_LINES)

@@ -37,7 +37,6 @@ from amity.operators.ranking import text_key, top_k
 from amity.plans import inputs
 from amity.session import new_run_dir
 from amity.sources import layouts
-from amity.sources.profiles import kept_lines, last_per_user
 from amity.sources.requests import request_summary
 from amity.sources import tables
 
@@ -63,7 +62,7 @@ def requested_friend_mutuals(edges: DataFrame, requested: DataFrame) -> DataFram
 def all_mutual_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and list the common friends of every friend pair that has any."""
     edges = inputs.edges(spark, tables_dir)
-    return collect_common(common_neighbours(edges, friend_pairs(edges)))
+    return collect_common(common_neighbours(edges, inputs.pairs(spark, tables_dir)))
 
 
 def mutual_friends_report(spark: SparkSession, tables_dir: str,
@@ -113,12 +112,7 @@ def _pair_edges(edges: DataFrame, a: int, b: int) -> DataFrame:
     return edges.where(F.col("user_id").isin(a, b))
 
 
-def _profiles_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
-    """Current profiles of the users in ``ids`` only (filtered before the per-user merge)."""
-    return last_per_user(kept_lines(lines).join(ids, "user_id", "left_semi"))
-
-
-def pair_friend_states(edges: DataFrame, profile_lines: DataFrame, pairs: DataFrame) -> DataFrame:
+def pair_friend_states(edges: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
     """``user_a, user_b, labels`` for friend pairs among ``pairs`` that share a friend.
 
     Labels are ``name:state`` of each common friend, ordered by the friend's
@@ -132,7 +126,7 @@ def pair_friend_states(edges: DataFrame, profile_lines: DataFrame, pairs: DataFr
     asked = asked.join(pairs, ["user_a", "user_b"], "left_semi")
     common = common_neighbours(edges, asked)
     wanted = common.select(F.col("common").alias("user_id")).distinct()
-    labels = profile_labels(_profiles_of(profile_lines, wanted))
+    labels = profile_labels(profiles.join(wanted, "user_id", "left_semi"))
     labelled = label_friends(common, labels, friend_col="common")
     return collect_labels(labelled, ["user_a", "user_b"], "common")
 
@@ -169,7 +163,7 @@ def mutual_friend_states_report(spark: SparkSession, tables_dir: str,
     # Common friends of one pair need only the two users' own lists: the
     # filter on the parsed user id runs in the scan stage, before any shuffle.
     edges = _pair_edges(inputs.edges(spark, tables_dir), lo, hi)
-    rows = pair_friend_states(edges, tables.profile_lines(spark, tables_dir), pair)
+    rows = pair_friend_states(edges, inputs.current_profiles(spark, tables_dir), pair)
     layouts.write_layout(rows, out, "pair_labels")
     return layouts.read_layout(spark, out, "pair_labels")
 
@@ -177,7 +171,7 @@ def mutual_friend_states_report(spark: SparkSession, tables_dir: str,
 def pair_request_friend_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names and states of the common friends of every requested friend pair."""
     return pair_friend_states(inputs.edges(spark, tables_dir),
-                              tables.profile_lines(spark, tables_dir),
+                              inputs.current_profiles(spark, tables_dir),
                               inputs.requested_pairs(spark, tables_dir))
 
 
@@ -201,7 +195,7 @@ def mutual_friend_states_by_label(spark: SparkSession, tables_dir: str,
         | ((F.col("user_id") == hi) & (F.col("friend_id") == lo))).select("user_id")
     pooled = edges.join(listers, "user_id", "left_semi")
     wanted = pooled.select(F.col("friend_id").alias("user_id")).distinct()
-    labels = profile_labels(_profiles_of(tables.profile_lines(spark, tables_dir), wanted))
+    labels = profile_labels(inputs.current_profiles(spark, tables_dir).join(wanted, "user_id", "left_semi"))
     labelled = label_friends(pooled, labels).select(
         F.lit(lo).cast("bigint").alias("user_a"), F.lit(hi).cast("bigint").alias("user_b"), "label")
     rows = repeated_labels(labelled, ["user_a", "user_b"]).where(F.size("labels") > 0)

@@ -40,10 +40,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:
-    """Readable lines, one per ``file_name, line_no``, with ``dob`` parsed."""
+    """Readable lines with ``dob`` parsed."""
     return (classify_lines(lines)
             .where(F.col("reason").isNull())
-            .dropDuplicates(["file_name", "line_no"])
             .withColumn("dob", parse_dob("dob_text"))
             .drop("reason"))
 
@@ -51,8 +50,7 @@ def kept_lines(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     return (classify_lines(lines)
             .where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "reason")
-            .dropDuplicates(["file_name", "line_no"]))
+            .select("file_name", "line_no", "reason"))
 
 
 def last_per_user(kept: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
