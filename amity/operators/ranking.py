@@ -21,24 +21,16 @@ def top_k(df: DataFrame, score: str, k: int, tie_break: list[str]) -> DataFrame:
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int,
-                    rank_col: str = "rank", salt_buckets: int = 32,
-                    salt_cols: list[str] | None = None) -> DataFrame:
+                    rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k in ``rank_col``.
 
-    Two stages so that one huge group never sorts in one task: first each
-    group is split into ``salt_buckets`` hashed slices and each slice keeps its
-    own top ``k``; then at most ``k * salt_buckets`` rows per group are ranked.
-    ``salt_cols`` (default: every column) choose the slice of a row.
+    Every task keeps only its own first ``k`` rows of a group before the
+    shuffle (WindowGroupLimit in the plan), so a huge group reaches the final
+    ranking as ``k`` rows from each task.
     """
-    order_cols = _cols(order)
-    salt_on = salt_cols or df.columns
-    salted = df.withColumn("_slice", F.pmod(F.xxhash64(*salt_on), F.lit(salt_buckets)))
-    w1 = Window.partitionBy(*group, "_slice").orderBy(*order_cols)
-    pre = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
-    w2 = Window.partitionBy(*group).orderBy(*order_cols)
-    return (pre.withColumn(rank_col, F.row_number().over(w2).cast("bigint"))
-            .where(F.col(rank_col) <= k)
-            .drop("_slice", "_r"))
+    window = Window.partitionBy(*group).orderBy(*_cols(order))
+    return (df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
+            .withColumn(rank_col, F.col(rank_col).cast("bigint")))
 
 
 def text_key(cols: list[str]) -> Column:

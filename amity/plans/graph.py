@@ -16,7 +16,7 @@ from amity.operators.common import common_neighbours, count_common
 from amity.operators.edges import one_way_edges, out_degrees
 from amity.operators.ranking import top_k
 from amity.operators.minhash import candidate_pairs, minhash_bands
-from amity.operators.recommend import MAX_HEAVY, heavy_ids, recommend
+from amity.operators.recommend import popular_groups, popular_ids, recommend
 from amity.operators.triangles import list_triangles, triangle_closures, triangles_per_user
 from amity.plans import inputs
 
@@ -136,27 +136,22 @@ def adamic_adar_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- two steps away
 
-def two_step_counts(edges: DataFrame, max_heavy: int = MAX_HEAVY) -> DataFrame:
+def two_step_counts(edges: DataFrame) -> DataFrame:
     """``user_id, fof``: distinct ids two listing steps away, not the user and not listed by them.
 
-    Steps through a *light* middle user (see :mod:`amity.operators.recommend`)
-    are enumerated; the lists of the few *heavy* ones are merged once per
-    signature (the set of heavy ids a user lists) instead of being copied to
-    every user who lists them.  With ``R_L`` the light reach and ``U`` the
-    signature's reach, ``|R| = |R_L| + |U| - |R_L ∩ U|``; the user and their
-    own friends found in ``R`` are then taken out.
+    Steps through most middle users are enumerated; the lists of *popular* ones
+    (see :mod:`amity.operators.recommend`) are merged once per group of users
+    who list the same popular ids, instead of being copied to each of them.
+    With ``R_L`` the reach through the others and ``U`` the group's reach,
+    ``|R| = |R_L| + |U| - |R_L ∩ U|``; the user and their own friends found in
+    ``R`` are then taken out.
     """
-    heavy = heavy_ids(edges, max_heavy)
-    first = edges.select("user_id", F.col("friend_id").alias("mid"))
-    second = edges.select(F.col("user_id").alias("mid"), F.col("friend_id").alias("x"))
-    light_first = first.where(~F.col("mid").isin(heavy)) if heavy else first
-    reach_light = light_first.join(second, "mid").select("user_id", "x").distinct()
-    sig = (first.where(F.col("mid").isin(heavy)).groupBy("user_id")
-           .agg(F.array_join(F.array_sort(F.collect_list("mid")), ",").alias("s"),
-                F.array_sort(F.collect_list("mid")).alias("sig")))
-    signature_reach = (sig.select("s", F.explode("sig").alias("mid")).distinct()
-                       .join(second, "mid").select("s", "x").distinct())
-    user_sig = sig.select("user_id", "s")
+    popular = popular_ids(edges)
+    members, signatures = popular_groups(edges, popular)
+    user_sig = members.withColumnRenamed("group", "s")
+    second = edges.select(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("x"))
+    reach_light = edges.join(popular, "friend_id", "left_anti").join(second, "friend_id").select("user_id", "x").distinct()
+    signature_reach = signatures.join(second, "friend_id").select(F.col("group").alias("s"), "x").distinct()
     n_light = reach_light.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_light"))
     n_sig = signature_reach.groupBy("s").agg(F.count(F.lit(1)).alias("n_sig"))
     both = (reach_light.join(user_sig, "user_id").join(signature_reach, ["s", "x"], "left_semi")
@@ -189,30 +184,20 @@ def approx_friends_of_friends_count(spark: SparkSession, tables_dir: str,
     """``user_id, friends, fof_estimate`` from HyperLogLog sketches, without the two-step join.
 
     Each user's list becomes one sketch; a user's two-step reach is the union
-    of the sketches of the users they list.  The few heaviest ids are merged
-    per signature first, so their large sketches are never copied to
-    everyone who lists them.  The
-    user and their own friends are then taken out exactly: the user is two
+    of the sketches of the users they list.  Sketches of popular ids are merged
+    per group of users who list the same ones, so they are never copied to
+    everyone who lists them.  The user and their own friends are then taken out exactly: the user is two
     steps from themselves when some friend lists them back, and a friend ``v``
     is two steps away when some other listed user lists ``v``.
     """
     edges = inputs.edges(spark, tables_dir)
-    heavy = heavy_ids(edges)
-    sketches = edges.groupBy(F.col("user_id").alias("mid")).agg(
+    popular = popular_ids(edges)
+    members, signatures = popular_groups(edges, popular)
+    sketches = edges.groupBy(F.col("user_id").alias("friend_id")).agg(
         F.hll_sketch_agg("friend_id", lg_k).alias("sk"))
-    steps = edges.select("user_id", F.col("friend_id").alias("mid"))
-    light_steps = steps.where(~F.col("mid").isin(heavy)) if heavy else steps
-    parts = light_steps.join(sketches, "mid").select("user_id", "sk")
-    if heavy:
-        # The sketches of the few heavy ids are merged once per signature (the
-        # set of heavy ids a user lists) and joined to users by signature,
-        # instead of copying a heavy id's sketch to everyone who lists it.
-        sig = (steps.where(F.col("mid").isin(heavy)).groupBy("user_id")
-               .agg(F.array_join(F.array_sort(F.collect_list("mid")), ",").alias("s"),
-                    F.array_sort(F.collect_list("mid")).alias("sig")))
-        per_sig = (sig.select("s", F.explode("sig").alias("mid")).distinct()
-                   .join(sketches, "mid").groupBy("s").agg(F.hll_union_agg("sk").alias("sk")))
-        parts = parts.unionByName(sig.join(per_sig, "s").select("user_id", "sk"))
+    per_group = signatures.join(sketches, "friend_id").groupBy("group").agg(F.hll_union_agg("sk").alias("sk"))
+    parts = (edges.join(popular, "friend_id", "left_anti").join(sketches, "friend_id").select("user_id", "sk")
+             .unionByName(members.join(per_group, "group").select("user_id", "sk")))
     reach = (parts.groupBy("user_id").agg(F.hll_union_agg("sk").alias("sk"))
              .select("user_id", F.hll_sketch_estimate("sk").alias("reach")))
     pairs = inputs.pairs(spark, tables_dir)

@@ -132,8 +132,7 @@ def top_avg_friend_age_by_state(spark: SparkSession, tables_dir: str,
     profiles = inputs.current_profiles(spark, tables_dir)
     averages = avg_friend_age(friend_ages(edges, known_ages(profiles, as_of)))
     ranked = top_k_per_group(averages.join(profile_states(profiles), "user_id"), ["state"],
-                             [F.col("avg_friend_age").desc(), F.col("user_id")], k,
-                             salt_cols=["user_id"])
+                             [F.col("avg_friend_age").desc(), F.col("user_id")], k)
     return ranked.select("state", "user_id", "avg_friend_age", "rank")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the package relies on.  Timestamps are UTC and
 # adaptive execution re-plans joins (broadcast, skew splits) from runtime sizes.
@@ -60,10 +60,11 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
     return f"{shared_dir(spark)}/amity-runs/{job_name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for results that are used several times."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -82,10 +83,5 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for code that must open a local file."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "shared_dir", "new_run_dir", "ensure_checkpoint_dir",
-           "path_exists", "is_directory", "local_path", "DEFAULT_CONF"]
+__all__ = ["build_session", "shared_dir", "new_run_dir", "written",
+           "path_exists", "is_directory", "DEFAULT_CONF"]

@@ -52,7 +52,7 @@ def test_read_text_files_keeps_line_order(spark, scratch):
 def test_top_k_per_group_handles_a_large_group(spark):
     rows = [(1, i, i % 7) for i in range(500)] + [(2, 5, 1), (2, 6, 3)]
     df = spark.createDataFrame(rows, "g bigint, item bigint, score bigint")
-    top = top_k_per_group(df, ["g"], [F.col("score").desc(), F.col("item")], 3, salt_cols=["item"])
+    top = top_k_per_group(df, ["g"], [F.col("score").desc(), F.col("item")], 3)
     got = sorted((r.g, r.rank, r.item) for r in top.collect())
     assert got == [(1, 1, 6), (1, 2, 13), (1, 3, 20), (2, 1, 6), (2, 2, 5)]
 

@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from amity.operators.recommend import popular_ids, recommend
 from amity.plans import graph, reach, reports
 from tests.conftest import write_tables
 
@@ -83,6 +84,22 @@ def test_recommendations_brute_force(spark, rand):
     assert got == want
 
 
+def test_recommendations_through_many_popular_users(spark):
+    """Thirty users are listed by half of the others; some pairs share only those."""
+    chooser = random.Random(8)
+    lists = {u: {p for p in range(30) if chooser.random() < 0.5 or p == u % 30} for u in range(100, 400)}
+    lists |= {u: vs | {chooser.randrange(100, 400)} - {u} for u, vs in lists.items() if u % 3 == 0}
+    lists |= {u: {0, 1, 2} for u in range(400, 440)}
+    edges = spark.createDataFrame([(u, v) for u, vs in lists.items() for v in vs], "user_id long, friend_id long")
+    assert popular_ids(edges).count() >= 30
+    want = set()
+    for u, vs in lists.items():
+        shared = sorted((-len(vs & ws), w) for w, ws in lists.items()
+                        if w != u and w not in vs and u not in ws and vs & ws)
+        want |= {(u, w, -n, rank) for rank, (n, w) in enumerate(shared[:10], start=1)}
+    assert {tuple(r) for r in recommend(edges).collect()} == want
+
+
 def test_friends_of_friends_brute_force_and_estimate(spark, rand):
     lists, folder = rand
     want = {}
