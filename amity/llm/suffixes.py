@@ -12,7 +12,7 @@ import numpy as np
 
 def _names(keys: np.ndarray) -> np.ndarray:
     """1, 2, ... for each different key, in order."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     sorted_keys = keys[order]
     names = np.empty(len(keys), np.int64)
     names[order] = np.cumsum(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]])[:len(keys)])
@@ -57,9 +57,9 @@ def suffix_order(text: np.ndarray, prefix: int, covered: int = 1) -> np.ndarray:
     pair = np.zeros(len(padded), np.int64)
     pair[:length + 1] = _joined(padded[:length + 1], padded[1:length + 2], ranks + 1)
     by_two = lambda at: pair[at] * (ranks + 1) + rank[at + 2]
-    rest = rest[np.argsort(by_one(rest), kind="stable")]
+    rest = rest[np.argsort(by_one(rest))]
     sample = sample[sample < length]
-    sample = sample[np.argsort(rank[sample], kind="stable")]
+    sample = sample[np.argsort(rank[sample])]
     ones, twos = sample[sample % 3 == 1], sample[sample % 3 == 2]
     before = np.searchsorted(by_one(ones), by_one(rest)) + np.searchsorted(by_two(twos), by_two(rest))
     order = np.empty(length, np.int64)
@@ -82,10 +82,17 @@ def _ranks(names: np.ndarray, order: np.ndarray, prefix: int) -> np.ndarray:
 
 def same_prefix(text: np.ndarray, order: np.ndarray, prefix: int) -> np.ndarray:
     """Whether each suffix in ``order`` but the first starts with the same ``prefix`` characters as the one before."""
-    padded = np.concatenate([text, np.zeros(prefix, text.dtype)])
+    bits = max(1, int(text.max(initial=0)).bit_length())
+    # As many characters as fit into one number are compared at a time.
+    width = min(prefix, max(1, 63 // bits))
+    padded = np.concatenate([text, np.zeros(prefix + width, np.int64)])
+    count = len(text) + prefix
+    packed = np.zeros(count, np.int64)
+    for step in range(width):
+        packed = packed << bits | padded[step:step + count]
     alike = np.arange(len(order) - 1)
-    for step in range(prefix):
-        alike = alike[padded[order[alike] + step] == padded[order[alike + 1] + step]]
+    for step in [*range(0, prefix - width, width), prefix - width]:
+        alike = alike[packed[order[alike] + step] == packed[order[alike + 1] + step]]
     same = np.zeros(max(0, len(order) - 1), bool)
     same[alike] = True
     return same
