@@ -5,13 +5,16 @@ smaller id.  Equal strings are found by suffix sorting, which needs them in one
 place.  Every string of 50 bytes has one least 24-byte gram by hash, its anchor,
 and equal strings have equal anchors, so the text is sorted anchor by anchor:
 
-1. Every document is reduced to its anchors.  Each stands for the 76 bytes
+1. A document whose whole text an earlier one has goes whole.
+2. Every other document is reduced to its anchors.  Each stands for the 76 bytes
    around it, which hold all 50-byte strings with that anchor.
-2. If the same 76 bytes occur in an earlier document, all of them go.  If no
+3. If the same 76 bytes occur in an earlier document, all of them go.  If no
    other text has the anchor, nothing does.  This settles most of the corpus.
-3. The surroundings of the remaining anchors are suffix-sorted, bucket by
+4. The surroundings of the remaining anchors are suffix-sorted, bucket by
    bucket, and neighbours in that order that agree in 50 bytes are compared.
-4. The spans found are joined with the documents and cut out.
+   An anchor with too many surroundings for one task has its strings grouped
+   over the whole cluster instead.
+5. The spans found are joined with the documents and cut out.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ LENGTH = 50
 GRAM = 24
 #: Bytes before an anchor, and after its start, that a string with this anchor can reach.
 BEFORE = LENGTH - GRAM
+#: A string with an anchor also holds this many bytes before or after it, whichever side is longer.
+HALF = BEFORE // 2
+#: Different surroundings of one anchor that one task compares.
+CROWDED = 100_000
 #: Bytes of documents for each bucket, and the least number of buckets.
 BUCKET_BYTES, LEAST_BUCKETS = 4_000_000, 240
 #: Documents are looked at in pieces of about so many bytes.
@@ -47,6 +54,11 @@ _BASE = 0x9E3779B97F4A7C15
 ANCHORS = {"anchor": ("<i8", 6), "around": ("<i8", 6), "doc": ("<i8", 8), "at": ("<i4", 4)}
 
 
+def _few(ids: DataFrame) -> DataFrame:
+    """``ids``, sent to every executor in a join if they are few."""
+    return F.broadcast(ids) if ids.count() <= SMALL_IDS else ids
+
+
 def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
@@ -166,11 +178,28 @@ def _settle(frame: pd.DataFrame) -> pd.DataFrame:
     group = np.cumsum(new_anchor) - 1
     texts = np.bincount(group, new_text)[group]
     useful = repeated | (texts > 1)
-    return pd.DataFrame({"doc_id": doc, "at": at, "open": ~repeated, "bucket": frame["bucket"].iloc[0]})[useful]
+    bucket = np.where(texts > CROWDED, -1, frame["bucket"].iloc[0])
+    return pd.DataFrame({"doc_id": doc, "at": at, "open": ~repeated, "bucket": bucket})[useful]
+
+
+def _may_repeat(frame: pd.DataFrame) -> np.ndarray:
+    """Whether another document has the anchor of each text together with the bytes on one side of it."""
+    data = np.frombuffer(b"\0".join([*frame["around"], bytes(LENGTH)]), np.uint8)
+    starts = np.cumsum([0, *(len(t) + 1 for t in frame["around"])])[:-1]
+    anchor = starts + np.minimum(frame["at"].to_numpy(), BEFORE)
+    hashes = _window_hashes(data, GRAM + HALF)
+    found = np.zeros(len(frame), bool)
+    for place in (anchor, np.maximum(anchor - HALF, starts)):
+        docs = frame["doc_id"].groupby(hashes[place])
+        found |= (docs.transform("min") != docs.transform("max")).to_numpy()
+    return found
 
 
 def _compare_neighbours(frame: pd.DataFrame) -> pd.DataFrame:
     """Spans of 50-byte strings that an earlier document has, from one bucket of texts."""
+    frame = frame[_may_repeat(frame)]
+    if frame.empty:
+        return pd.DataFrame({"doc_id": [], "start": [], "end": []})
     texts = frame["around"].tolist()
     lengths = np.array([len(t) for t in texts])
     data = np.frombuffer(b"\0".join(texts), np.uint8).astype(np.int64) + 2
@@ -193,29 +222,53 @@ def _compare_neighbours(frame: pd.DataFrame) -> pd.DataFrame:
     breaks = np.flatnonzero(np.diff(place) != 1)
     begin, finish = place[np.concatenate([[0], breaks + 1])[:len(place)]], place[np.concatenate([breaks, [-1]])[:len(place)]]
     which = np.searchsorted(starts, begin, "right") - 1
-    offset = frame["start"].to_numpy(np.int64)[which] - starts[which]
+    offset = np.maximum(0, frame["at"].to_numpy(np.int64) - BEFORE)[which] - starts[which]
     return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(np.int64)[which], "start": begin + offset, "end": finish + offset + LENGTH})
 
 
+def _compare_everywhere(around: DataFrame) -> DataFrame:
+    """The same spans as from ``_compare_neighbours``, for anchors with any number of surroundings."""
+    begin = F.greatest(F.col("at") - BEFORE, F.lit(0)).cast("long")
+    strings = (around.where(F.octet_length("around") >= LENGTH)
+               .select("doc_id", begin.alias("begin"), "around", F.explode(F.sequence(F.lit(0), F.octet_length("around") - LENGTH)).alias("i"))
+               .select("doc_id", (F.col("begin") + F.col("i")).alias("start"), F.col("around").substr(F.col("i") + 1, F.lit(LENGTH)).alias("string")))
+    first = strings.groupBy("string").agg(F.min("doc_id").alias("first"))
+    return strings.join(first, "string").where("doc_id > first").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+def _whole_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``end`` (length in bytes) of documents whose whole text an earlier one has."""
+    texts = docs.where(F.octet_length("text") >= LENGTH).select("doc_id", F.octet_length("text").cast("long").alias("end"), F.md5(F.col("text").cast("binary")).alias("content"))
+    return texts.select("doc_id", "end").join(texts.groupBy("content").agg(F.min("doc_id").alias("doc_id")), "doc_id", "left_anti").distinct()
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (bytes) of passages that an earlier document has; spans may overlap."""
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
+    copies = written(_whole_copies(docs), "copies")
+    docs = docs.join(_few(copies.select("doc_id")), "doc_id", "left_anti")
     settled = written(_anchor_table(docs, buckets).groupBy("bucket").applyInPandas(_settle, "doc_id long, at int, open boolean, bucket long"), "anchors")
 
     def cut(texts: pd.Series, places: pd.Series) -> pd.Series:
         def surroundings(data, found):
-            return [{"bucket": p["bucket"], "start": max(0, p["at"] - BEFORE), "around": data[max(0, p["at"] - BEFORE):p["at"] + LENGTH]} for p in found]
+            return [{"bucket": p["bucket"], "at": p["at"], "around": data[max(0, p["at"] - BEFORE):p["at"] + LENGTH]} for p in found]
         return pd.Series([surroundings(_bytes(t), p) for t, p in zip(texts, places)])
 
-    unsettled = settled.where("open").groupBy("doc_id").agg(F.collect_set(F.struct("at", "bucket")).alias("places"))
-    around = F.pandas_udf(cut, "array<struct<bucket:long,start:long,around:binary>>")("text", "places")
-    compared = (docs.join(unsettled, "doc_id").select("doc_id", F.explode(around).alias("a")).select("doc_id", "a.*")
-                .groupBy("bucket").applyInPandas(_compare_neighbours, "doc_id long, start long, end long"))
+    def around(anchors: DataFrame) -> DataFrame:
+        places = anchors.groupBy("doc_id").agg(F.collect_set(F.struct("at", "bucket")).alias("places"))
+        texts = F.pandas_udf(cut, "array<struct<bucket:long,at:int,around:binary>>")("text", "places")
+        return docs.join(places, "doc_id").select("doc_id", F.explode(texts).alias("a")).select("doc_id", "a.*")
+
+    spans = (around(settled.where("open and bucket >= 0")).groupBy("bucket")
+             .applyInPandas(_compare_neighbours, "doc_id long, start long, end long"))
+    crowded = settled.where("open and bucket < 0")
+    if not crowded.isEmpty():
+        spans = spans.union(_compare_everywhere(written(around(crowded), "crowded")))
     known = settled.where("not open").select("doc_id", F.greatest(F.col("at") - BEFORE, F.lit(0)).cast("long").alias("start"),
                                              (F.col("at") + LENGTH).cast("long").alias("end"))
-    return known.union(compared)
+    return known.union(spans).union(copies.select("doc_id", F.lit(0).cast("long"), "end"))
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
@@ -243,8 +296,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     cut_out = F.pandas_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string,kept:binary>")
     spans = written(repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     docs = docs.select("doc_id", "text")
-    ids = written(spans.select("doc_id"), "repeating")
-    ids = F.broadcast(ids) if ids.count() <= SMALL_IDS else ids
+    ids = _few(written(spans.select("doc_id"), "repeating"))
     nothing = F.lit(None).cast(spans.schema["spans"].dataType)
     # Only documents that lose something are shuffled to meet their spans.
     changed = docs.join(ids, "doc_id", "left_semi").join(spans, "doc_id")
