@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from amity.operators.common import common_neighbours
 from amity.operators.edges import mutual_edges, out_degrees
 
+#: Binary logarithm of the entries that a sketch keeps: up to 4096 users it is exact, and
+#: beyond that the standard error is 1.6%.
+SKETCH_LOG_ENTRIES = 12
+
 
 def mutual_degrees(pairs: DataFrame) -> DataFrame:
     """``user_id, degree`` in the mutual graph."""
@@ -35,6 +39,27 @@ def list_triangles(pairs: DataFrame) -> DataFrame:
             .select("user_a", "user_b", F.col("common").alias("user_c")))
 
 
+def estimate_triangles(pairs: DataFrame, log_entries: int = SKETCH_LOG_ENTRIES) -> DataFrame:
+    """One row: ``edges`` and ``triangles_estimate``.
+
+    Every friend pair points to the user with more friends, so a triangle is a
+    pair whose two users point to the same third one.  The users that someone
+    points to are kept as a sketch of bounded size, and the estimated
+    intersections are summed over all pairs.  Small sketches are exact.
+    """
+    degrees = mutual_degrees(pairs)
+    rank = lambda side: degrees.select(F.col("user_id").alias(f"user_{side}"), F.struct("degree", "user_id").alias(side))
+    ranked = pairs.join(rank("a"), "user_a").join(rank("b"), "user_b")
+    arrows = ranked.select(F.least("a", "b")["user_id"].alias("low"), F.greatest("a", "b")["user_id"].alias("high"))
+    sketches = arrows.groupBy("low").agg(F.theta_sketch_agg("high", log_entries).alias("sketch"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("low_sketch", "high_sketch"))
+    met = (arrows.join(sketches.select(F.col("low").alias("high"), F.col("sketch").alias("high_sketch")), "high")
+           .join(sketches.select("low", F.col("sketch").alias("low_sketch")), "low"))
+    counted = pairs.select(F.lit(1).alias("edge"), F.lit(0.0).alias("shared")).union(met.select(F.lit(0), shared))
+    return counted.agg(F.coalesce(F.sum("edge"), F.lit(0)).cast("bigint").alias("edges"),
+                       F.coalesce(F.sum("shared"), F.lit(0.0)).alias("triangles_estimate"))
+
+
 def triangles_per_user(pairs: DataFrame) -> DataFrame:
     """``user_id, degree, triangles`` for every user with an edge (0 triangles allowed)."""
     tri = list_triangles(pairs)

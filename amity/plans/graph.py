@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from amity.operators.common import common_neighbours, count_common
 from amity.operators.edges import one_way_edges, out_degrees
 from amity.operators.ranking import top_k
-from amity.operators.minhash import candidate_pairs, minhash_bands
 from amity.operators.recommend import popular_groups, popular_ids, recommend
-from amity.operators.triangles import list_triangles, triangle_closures, triangles_per_user
+from amity.operators.similar_lists import candidate_pairs, rarest_ids
+from amity.operators.triangles import estimate_triangles, list_triangles, triangles_per_user
 from amity.plans import inputs
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -243,26 +243,21 @@ def _directed_common(out_edges: DataFrame, in_edges: DataFrame, pairs: DataFrame
 # ---------------------------------------------------------------- similar lists
 
 def similar_user_pairs_approx(spark: SparkSession, tables_dir: str, min_list: int = 5,
-                              keep_at_least: float = 0.5) -> DataFrame:
+                              keep_at_least: float = 0.6) -> DataFrame:
     """``user_a, user_b, similarity``: pairs of users whose friend lists largely overlap.
 
-    Candidates come from MinHash banding over the lists of users with at
-    least ``min_list`` ids, so only pairs that share a band bucket are ever
-    formed.  Each candidate's Jaccard similarity is then computed exactly
-    from its common-id count and the two list lengths, and pairs at or above
-    ``keep_at_least`` are returned.
+    Users with at least ``min_list`` ids take part.  Two of them are compared
+    only if they share one of the rarest ids of their lists and the lists are
+    of similar length, which holds for every pair at or above
+    ``keep_at_least``.  The similarity of those pairs is exact, and none is missed.
     """
-    edges = inputs.edges(spark, tables_dir)
-    degrees = out_degrees(edges)
-    eligible = degrees.where(F.col("degree") >= min_list).select("user_id")
-    listed = edges.join(eligible, "user_id", "left_semi")
-    cands = candidate_pairs(minhash_bands(listed))
-    counts = count_common(common_neighbours(listed, cands))
-    da = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
-    db = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
-    scored = counts.join(da, "user_a").join(db, "user_b").select(
+    lists = inputs.edges(spark, tables_dir)
+    sizes = out_degrees(lists).where(F.col("degree") >= min_list)
+    counts = count_common(common_neighbours(lists, candidate_pairs(rarest_ids(lists, keep_at_least, min_list), keep_at_least), sizes))
+    of = lambda side: sizes.select(F.col("user_id").alias(f"user_{side}"), F.col("degree").alias(f"size_{side}"))
+    scored = counts.join(of("a"), "user_a").join(of("b"), "user_b").select(
         "user_a", "user_b",
-        (F.col("mutual_count") / (F.col("deg_a") + F.col("deg_b") - F.col("mutual_count"))).alias("similarity"))
+        (F.col("mutual_count") / (F.col("size_a") + F.col("size_b") - F.col("mutual_count"))).alias("similarity"))
     return scored.where(F.col("similarity") >= keep_at_least)
 
 
@@ -296,18 +291,8 @@ def triangle_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: ``edges`` and ``triangles_estimate``.
-
-    Triangles are counted, not listed: each edge's number of closing vertices
-    is summed and divided by three.  The count is exact, which is within any
-    error bound an estimate would be held to.
-    """
-    pairs = inputs.pairs(spark, tables_dir)
-    tagged = (triangle_closures(pairs).select(F.lit(1).alias("t"), F.lit(0).alias("e"))
-              .unionByName(pairs.select(F.lit(0).alias("t"), F.lit(1).alias("e"))))
-    totals = tagged.agg(F.sum("t").alias("n"), F.sum("e").alias("edges"))
-    return totals.select(F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"),
-                         (F.coalesce("n", F.lit(0)) / F.lit(3.0)).alias("triangles_estimate"))
+    """One row: ``edges`` (exact) and ``triangles_estimate``, from one small sketch for each user."""
+    return estimate_triangles(inputs.pairs(spark, tables_dir))
 
 
 def local_clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
