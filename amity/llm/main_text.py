@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,26 +36,28 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SIDE_ELEMENTS = frozenset("nav header footer aside form button dialog menu head".split())
 _SIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header login menu nav navbar navigation newsletter notice popup promo promotion related share sidebar social sponsor sponsored subscribe".split())
-BLOCKS = "array<struct<place:string,text:string>>"
+BLOCKS = "array<struct<place:string,text:string,aside:boolean>>"
 
 
-def page_blocks(source: str) -> list[tuple[str, str]]:
-    """(place, text) of the text blocks of a page, without those in elements that are never main text.
+def page_blocks(source: str) -> list[tuple[str, str, bool]]:
+    """(place, text, aside) of all text blocks of a page.
 
     A place is the path of element names and classes that leads to the block.
-    If the page marks its article or main part, only that part counts.
+    ``aside`` tells whether names say that the block is no main text.
     """
-    # Open block elements: name, part of the path, whether it is aside, whether it is in the article.
-    stack: list[tuple[str, str, bool, bool]] = []
-    blocks: list[tuple[str, str, bool]] = []
+    # Open block elements: name, part of the path, numbers of the elements around it that are named as aside, whether it is in the article.
+    stack: list[tuple[str, str, tuple[int, ...], bool]] = []
+    blocks: list[tuple[str, str, tuple[int, ...], bool]] = []
     parts: list[str] = []
+    sides = 0
 
     def close_block() -> None:
         if parts:
             text = _SPACE.sub(" ", html.unescape("".join(parts))).strip(" ")
             parts.clear()
-            if text and not (stack and stack[-1][2]):
-                blocks.append((stack[-1][1] if stack else "", text, bool(stack) and stack[-1][3]))
+            if text:
+                _, path, within, article = stack[-1] if stack else ("", "", (), False)
+                blocks.append((path, text, within, article))
 
     at = 0
     for piece in _PIECE.finditer(source):
@@ -81,13 +83,36 @@ def page_blocks(source: str) -> list[tuple[str, str]]:
         if stack and stack[-1][0] in _ENDS.get(name, ()):
             stack.pop()
         labels = " ".join(a or b or c for a, b, c in _NAMES.findall(piece[4])).lower()
-        _, path, aside, article = stack[-1] if stack else ("", "", False, False)
-        aside = aside or name in _SIDE_ELEMENTS and not (article and name == "header") or not _SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels))
-        stack.append((name, f"{path}/{name}.{_DIGITS.sub('0', labels)}", aside, article or name in ("article", "main") or labels == "main"))
+        _, path, within, article = stack[-1] if stack else ("", "", (), False)
+        if name in _SIDE_ELEMENTS and not (article and name == "header") or not _SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels)):
+            sides += 1
+            within = (*within, sides)
+        stack.append((name, f"{path}/{name}.{_DIGITS.sub('0', labels)}", within, article or name in ("article", "main") or labels == "main"))
     parts.append(source[at:])
     close_block()
-    marked = any(article for *_, article in blocks)
-    return [(place, text) for place, text, article in blocks if article or not marked]
+    wrappers = _wrappers(blocks)
+    asides = [not wrappers.issuperset(within) for _, _, within, _ in blocks]
+    marked = any(article and not aside for (*_, article), aside in zip(blocks, asides))
+    return [(place, text, aside or marked and not article) for (place, text, _, article), aside in zip(blocks, asides)]
+
+
+def _wrappers(blocks: list[tuple[str, str, tuple[int, ...], bool]]) -> set[int]:
+    """Elements named as aside that hold most of the page's text or of its article.
+
+    Their names speak of the layout (``has-sidebar``) or of a form around the
+    page.  An article counts if it is longer than the text outside that no name
+    puts aside; otherwise it is a teaser.
+    """
+    everything = sum(len(text) for _, text, _, _ in blocks)
+    in_article = sum(len(text) for _, text, _, article in blocks if article)
+    plain = sum(len(text) for _, text, within, article in blocks if not within and not article)
+    held: Counter[int] = Counter()
+    held_article: Counter[int] = Counter()
+    for _, text, within, article in blocks:
+        for side in within:
+            held[side] += len(text)
+            held_article[side] += len(text) if article else 0
+    return {side for side in held if 2 * held[side] > everything or in_article > plain and 2 * held_article[side] > in_article}
 
 
 def _entropy(counts: Column, total: Column) -> Column:
@@ -125,7 +150,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     @F.pandas_udf(BLOCKS)
     def blocks(sources: pd.Series) -> pd.Series:
-        return sources.map(lambda source: [{"place": p, "text": t} for p, t in page_blocks(source or "")])
+        return sources.map(lambda source: [{"place": p, "text": t, "aside": a} for p, t, a in page_blocks(source or "") if not a])
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     parsed = written(pages.select("page_id", "url", host.alias("host"), blocks(F.coalesce("html", F.lit(""))).alias("blocks")), "page-blocks")

@@ -14,9 +14,22 @@ PAGE = ("<html><head><title>t</title><style>p{}</style></head><body><nav><p>Menu
         "<ul><li>one<li>two</ul></article><footer>Foot</footer>")
 
 
+def main_part(page: str) -> list[str]:
+    return [text for _, text, aside in main_text.page_blocks(page) if not aside]
+
+
 def test_blocks_of_a_page():
-    assert [text for _, text in main_text.page_blocks(PAGE)] == ["Head & line", "First bold text goes on", "Second", "one", "two"]
-    assert main_text.page_blocks("") == [] and main_text.page_blocks("plain < text &lt;") == [("", "plain < text <")]
+    assert main_part(PAGE) == ["Head & line", "First bold text goes on", "Second", "one", "two"]
+    assert main_text.page_blocks("") == [] and main_text.page_blocks("plain < text &lt;") == [("", "plain < text <", False)]
+
+
+def test_names_around_the_article_do_not_exclude_it():
+    inner = "<nav>Menu</nav><article><h1>Head</h1><p>Some text of the story</p></article><div class=sidebar>Others</div>"
+    for page in (f"<body class='right-sidebar'>{inner}</body>", f"<div class='layout has-sidebar'>{inner}</div><footer>{'Foot ' * 50}</footer>",
+                 f"<body><form id=page>{inner}</form></body>", f"<body class=no-ads><form><div class='has-sidebar'>{inner}</div></form></body>"):
+        assert main_part(page) == ["Head", "Some text of the story"]
+    assert main_part("<body class=has-banner><nav>Menu</nav><p>A page without an article</p></body>") == ["A page without an article"]
+    assert main_part("<p>The story, told at length</p><aside><article>Teaser</article></aside>") == ["The story, told at length"]
 
 
 def test_repeated_branches_of_a_host_are_removed(spark):
