@@ -4,8 +4,11 @@ Pages of a host share templates.  Merging their element trees shows which
 places hold the same content on page after page (menus, notices) and which hold
 something new each time.  The importance of a place is the entropy-based
 diversity of what it holds and of how much it holds; places of low importance
-are removed from every page.  Elements whose name or class says what they are
-(navigation, footers, adverts, comments) are removed in any case.
+are removed from every page.  A branch of the tree is noise if all its places
+are, so judging places removes the same text as judging branches.  The tree is
+built from all text of the pages.  Names and classes that say what an element
+is (navigation, footers, adverts, comments) are looked at afterwards, for what
+differs from page to page and for hosts with few pages.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from amity.llm.common import written
 
 LEAST_IMPORTANCE = 0.2
 #: A place is judged once so many different pages of the host have it.
-LEAST_PAGES = 8
+LEAST_PAGES = 3
 
 _QUOTED = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _PIECE = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b{_QUOTED}>.*?(?:</\1\s*>|\Z)"
@@ -123,11 +126,13 @@ def _entropy(counts: Column, total: Column) -> Column:
 def low_importance_places(blocks: DataFrame) -> DataFrame:
     """``host`` and ``low``: the places of a host that hold much the same on most pages.
 
-    ``blocks`` has host and blocks.  Pages with equal text count once, so copies
-    of an article do not make it look like a template.
+    ``blocks`` has host and blocks.  Pages with equal main text by their names
+    count once, so copies of an article do not make it look like a template.
     """
-    pages = blocks.select("host", F.xxhash64("blocks.text").alias("page"), F.explode("blocks").alias("b"))
-    held = pages.select("host", "page", "b.place", F.xxhash64("b.text").alias("content"))
+    main = F.transform(F.filter("blocks", lambda b: ~b["aside"]), lambda b: b["text"])
+    places = F.transform("blocks", lambda b: F.struct(b["place"].alias("place"), F.xxhash64(b["text"]).alias("content")))
+    pages = blocks.select("host", F.xxhash64(main).alias("page"), places.alias("places")).groupBy("host", "page").agg(F.min("places").alias("places"))
+    held = pages.select("host", "page", F.inline("places"))
     sizes = held.groupBy("host", "place", "page").agg(F.count(F.lit(1)).alias("blocks"))
     seen = sizes.groupBy("host", "place").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     # How much a place holds: the same number of blocks on every page is a sign of a template.
@@ -150,11 +155,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     @F.pandas_udf(BLOCKS)
     def blocks(sources: pd.Series) -> pd.Series:
-        return sources.map(lambda source: [{"place": p, "text": t, "aside": a} for p, t, a in page_blocks(source or "") if not a])
+        return sources.map(lambda source: [{"place": p, "text": t, "aside": a} for p, t, a in page_blocks(source or "")])
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     parsed = written(pages.select("page_id", "url", host.alias("host"), blocks(F.coalesce("html", F.lit(""))).alias("blocks")), "page-blocks")
     low = written(low_importance_places(parsed), "low-places")
-    main = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["place"]), F.lit(False)))
+    main = F.filter("blocks", lambda b: ~b["aside"] & ~F.coalesce(F.array_contains("low", b["place"]), F.lit(False)))
     return (parsed.join(low, "host", "left")
             .select("page_id", "url", F.array_join(F.transform(main, lambda b: b["text"]), "\n").alias("text")))

@@ -32,6 +32,13 @@ def test_names_around_the_article_do_not_exclude_it():
     assert main_part("<p>The story, told at length</p><aside><article>Teaser</article></aside>") == ["The story, told at length"]
 
 
+def test_unnamed_furniture_of_a_small_host_is_removed(spark):
+    page = "<div class=top><p>Home</p><p>Shop</p></div><article><p>Written for you by us</p><div><p>Story {0}</p></div></article><div class=end>All rights reserved</div>"
+    rows = [(i, "http://small.example/x", page.format(i % 4)) for i in (0, 1, 2, 3, 4, 8, 9)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i % 4}" for i, *_ in rows}
+
+
 def test_repeated_branches_of_a_host_are_removed(spark):
     page = "<body><div class=box>Call us any day</div><div class=story><p>Story {0}</p><p>Told by {0}{0}</p></div></body>"
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(20)]
