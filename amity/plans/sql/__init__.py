@@ -16,7 +16,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 # Shared inputs in dependency order.
-_INPUT_ORDER = ("edges", "profiles", "requested", "events", "current")
+_INPUT_ORDER = ("edges", "profiles", "requested", "events", "current", "periods")
 
 
 def _read(name: str) -> str:

@@ -73,7 +73,8 @@ def _id_array(c: Column) -> Column:
 
 def read_layout(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read a folder written in ``layout`` back into typed columns."""
-    raw = spark.read.text(path)
+    # By default a carriage return would end a line, too.
+    raw = spark.read.option("lineSep", "\n").text(path)
     v = F.col("value")
     if layout in ("pair_list", "pair_counts", "pair_labels"):
         key = F.substring_index(v, "\t", 1)
@@ -90,19 +91,12 @@ def read_layout(spark: SparkSession, path: str, layout: str) -> DataFrame:
         ids = _nullable(F.substring_index(rest, "\t", -1))
         return raw.select(a, b, count.try_cast("bigint").alias("mutual_count"),
                           F.when(ids.isNotNull(), _id_array(ids)).alias("mutual_friends"))
-    if layout == "address_average":
-        pattern = r"^([^\t]*)\t(.*)\t([^\t]*)$"
+    # The id and the average cannot hold a separator, the address between them may hold any character of a line.
+    separator = {"address_average": "\t", "ranked_users": ","}.get(layout)
+    if separator:
+        pattern = rf"(?s)^([^{separator}]*){separator}(.*)\t([^\t]*)$"
         return raw.select(
             _nullable(F.regexp_extract(v, pattern, 1)).try_cast("bigint").alias("user_id"),
             _nullable(F.regexp_extract(v, pattern, 2)).alias("address"),
             _nullable(F.regexp_extract(v, pattern, 3)).try_cast("bigint").alias("avg_friend_age"))
-    if layout == "ranked_users":
-        head = F.substring_index(v, "\t", 1)
-        tail = F.substring_index(v, "\t", -1)
-        rest = F.expr("substring(substring_index(value, '\t', 1), "
-                      "instr(substring_index(value, '\t', 1), ',') + 1)")
-        return raw.select(
-            F.substring_index(head, ",", 1).try_cast("bigint").alias("user_id"),
-            _nullable(rest).alias("address"),
-            _nullable(tail).try_cast("bigint").alias("avg_friend_age"))
     raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from amity.plans import changes, graph, ingest, learning, people, reach, reports
+from amity.plans import changes, graph, history, ingest, learning, people, reach, reports
 from amity.streaming import feed
 
-MODULES = (ingest, reports, graph, people, changes, reach, learning, feed)
+MODULES = (ingest, reports, graph, people, changes, history, reach, learning, feed)
 
 
 def job(name: str):

@@ -52,6 +52,25 @@ def test_round_trip(spark, scratch, layout, rows, schema):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
+# Addresses made up for the test: a TAB, line separators that are no line feeds, and separators at the ends.
+ODD_ADDRESSES = ["1 Main\tSt,Reno,Nevada", "2 Main\u0085St,Reno,Nevada", "3 Main\u2028St,Reno,Nevada", "\t,Reno,\t", "5 \x0b\x0cSt,,", "6 Main\rSt,Reno,Nevada\r"]
+
+
+@pytest.mark.parametrize("layout", ["address_average", "ranked_users"])
+def test_odd_addresses_survive(spark, scratch, layout):
+    rows = [(i, address, 40 if i else None) for i, address in enumerate(ODD_ADDRESSES)]
+    layouts.write_layout(spark.createDataFrame(rows, "user_id long, address string, avg_friend_age long"), f"{scratch}/t", layout)
+    assert sorted(tuple(r) for r in layouts.read_layout(spark, f"{scratch}/t", layout).collect()) == rows
+
+
+def test_user_with_odd_address_keeps_their_rank(spark, scratch):
+    """Profiles made up for the test; user 2 has the older friend and a line separator in the street."""
+    profiles = ["1,A,x,1 Oak St,Austin,Texas,x,x,x,1/1/1950", "2,B,x,2\u2028Elm\tSt,Reno,Nevada,x,x,x,1/1/1990", "3,C,x,3 Fir St,Waco,Texas,x,x,x,1/1/2000"]
+    folder = write_tables(f"{scratch}/t", ["1\t2,3", "2\t1", "3\t2"], profiles)
+    top = reports.top_avg_friend_age_report(spark, folder, out_dir=f"{scratch}/out").collect()
+    assert top[0].user_id == 2 and top[0].address == "2\u2028Elm\tSt,Reno,Nevada"
+
+
 def test_round_trip_jobs_equal_their_sources(spark, data_root):
     folder = f"{data_root}/sf0.001"
     a = sorted(tuple(r) for r in reports.pair_counts_roundtrip(spark, folder).collect())
