@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import chat, classifier, contamination, licences, main_text, mixing, near_duplicates, quality_rules, repeated_text, secret_scan
+from amity.llm import centroids, chat, classifier, contamination, licences, main_text, mixing, near_duplicates, quality_rules, repeated_text, secret_scan
 from amity.llm.common import table, words
 
 
@@ -67,6 +67,11 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     return licences.find_licences(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "found_licences")
 
 
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding vector, with its distance and what describes the cluster."""
+    return centroids.cluster_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Turns and learned text of every conversation, read back from its formatted string.
 
