@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import centroids, chat, classifier, contamination, licences, main_text, mixing, near_duplicates, quality_rules, repeated_text, secret_scan
+from amity.llm import centroids, chat, classifier, contamination, languages, licences, main_text, mixing, near_duplicates, quality_rules, repeated_text, secret_scan
 from amity.llm.common import table, words
 
 
@@ -67,6 +67,13 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     return licences.find_licences(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "found_licences")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled four fifths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
+    found = languages.identify(docs.select(F.struct("doc_id", "held_out").alias("doc"), "text"), *languages.train(docs.where("not held_out")), key="doc")
+    return found.select("doc.*", "lang_pred", "score")
+
+
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every embedding vector, with its distance and what describes the cluster."""
     return centroids.cluster_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"))
