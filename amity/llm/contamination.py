@@ -6,12 +6,16 @@ all within ``k`` diagonals of each other (the q-gram lemma).  So the shared
 q-grams of a document and an item are counted in overlapping bands of
 diagonals, bands with too few are dropped, and a banded alignment confirms the
 rest.
+
+A document may hold only part of a long item.  Such items are also cut into
+overlapping passages, and a passage counts like an item of its own length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +23,8 @@ from pyspark.sql import functions as F
 
 GRAM = 8
 EDIT_SHARE = 0.08
+#: Length of the passages, which start every half length: any stretch of one and a half lengths holds a whole one.
+PASSAGE = 100
 #: Characters of benchmark text that are searched for at a time; a larger benchmark takes several passes.
 BLOCK_CHARS = 4_000_000
 #: Characters of documents that a task looks at in one go.
@@ -51,10 +57,13 @@ class Items:
 
     def __init__(self, rows: list[tuple]):
         self.ids = [item for item, _ in rows]
-        self.texts = [_characters(text) for _, text in rows]
+        self.plain = [text for _, text in rows]
+        self.texts = [_characters(text) for text in self.plain]
         self.lengths = np.array([len(t) for t in self.texts], np.int64)
         self.budgets = (self.lengths * EDIT_SHARE).astype(np.int64)
-        self.needed = np.maximum(1, self.lengths - GRAM + 1 - GRAM * self.budgets)
+        short = np.minimum(self.lengths, PASSAGE)
+        # A passage needs fewer q-grams than a whole item.
+        self.needed = np.maximum(1, short - GRAM + 1 - GRAM * (short * EDIT_SHARE).astype(np.int64))
         grams = [_grams(t) for t in self.texts]
         hashes = np.concatenate([*grams, np.empty(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
@@ -108,36 +117,72 @@ def align(item: np.ndarray, text: np.ndarray, lowest: int, highest: int) -> tupl
     return int(edits[best]), lowest + best + len(item)
 
 
+def _occurrence(plain: str, item: np.ndarray, text: str, characters: np.ndarray, first: int, last: int) -> tuple[int, int] | None:
+    """Edits and end of the best occurrence that starts near places ``first`` to ``last``, if its edits are few enough."""
+    first, last = max(first, -len(plain)), min(last, len(text))
+    if first > last:
+        return None
+    exact = text.find(plain, max(first, 0), max(last, 0) + len(plain))
+    if exact >= 0:
+        return 0, exact + len(plain)
+    budget = int(len(plain) * EDIT_SHARE)
+    near = characters[max(first - budget, 0):max(last + budget, 0) + len(plain)]
+    if np.isin(_grams(item), _grams(near)).sum() < len(plain) - GRAM + 1 - GRAM * budget:
+        return None
+    edits, end = align(item, characters, first, last)
+    return (edits, end) if edits <= budget else None
+
+
 def _search(items: Items, keys: list, texts: list[str]) -> Iterator[tuple]:
-    """(key, item id, edits, end) of the best occurrence of each item in each text."""
+    """(key, item id, edits, end, whole) of the best occurrence of each item in each text."""
     gap = "\0" * (2 * GRAM)
     characters = _characters(gap.join(texts))
     starts = np.cumsum([0, *(len(t) + len(gap) for t in texts)])
-    found: dict[tuple[int, int], tuple[int, int]] = {}
+    # Whole items come before passages, and then those with fewer edits.
+    found: dict[tuple[int, int], tuple[bool, int, int]] = {}
     for item, band in items.candidates(characters).tolist():
-        length, budget = int(items.lengths[item]), int(items.budgets[item])
+        plain, budget = items.plain[item], int(items.budgets[item])
         low, high = band - budget, band + 2 * items.width + budget
-        for which in range(max(0, np.searchsorted(starts, low, "right") - 1), np.searchsorted(starts, high + length)):
-            if which < len(texts):
-                start = int(starts[which])
-                text = characters[start:start + len(texts[which])]
-                first, last = max(low - start, -length), min(high - start, len(text))
-                if first > last:
-                    continue
-                edits, end = align(items.texts[item], text, first, last)
-                if edits <= budget:
-                    found[which, item] = min(found.get((which, item), (edits, end)), (edits, end))
-    for (which, item), (edits, end) in sorted(found.items()):
-        yield keys[which], items.ids[item], edits, end
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple]]:
+        for which in range(max(0, np.searchsorted(starts, low, "right") - 1), np.searchsorted(starts, high + len(plain))):
+            best = found.get((which, item), (True, len(plain), 0))
+            if which >= len(texts) or best[:2] == (False, 0):
+                continue
+            start, text = int(starts[which]), texts[which]
+            inside = characters[start:start + len(text)]
+            whole = _occurrence(plain, items.texts[item], text, inside, low - start, high - start)
+            if whole:
+                best = min(best, (False, *whole))
+            elif best[:2] > (True, 0) and len(plain) > PASSAGE:
+                for at in [*range(0, len(plain) - PASSAGE, PASSAGE // 2), len(plain) - PASSAGE]:
+                    part = _occurrence(plain[at:at + PASSAGE], items.texts[item][at:at + PASSAGE], text, inside, low - start + at, high - start + at)
+                    best = min(best, (True, *part)) if part else best
+            if best[2]:
+                found[which, item] = best
+    for (which, item), (in_part, edits, end) in sorted(found.items()):
+        yield keys[which], items.ids[item], edits, end, not in_part
+
+
+def _search_short(items: list[tuple], keys: list, texts: list[str]) -> Iterator[tuple]:
+    """The same for items too short for q-grams, which have to stand there exactly and between other words."""
+    words = ahocorasick.Automaton()
+    for item, text in items:
+        words.add_word(text, (len(text), [*words.get(text, (0, []))[1], item]))
+    words.make_automaton()
+    for key, text in zip(keys, texts):
+        seen = set()
+        for last, (length, ids) in words.iter(text):
+            start = last + 1 - length
+            if not (text[max(0, start - 1):start].isalnum() or text[last + 1:last + 2].isalnum()):
+                yield from ((key, item, 0, last + 1, True) for item in ids if item not in seen)
+                seen.update(ids)
+
+
+def _blocks(benchmark: DataFrame, shortest: int) -> Iterator[list[tuple]]:
     """The benchmark's items, streamed to the driver in blocks of bounded size."""
     block, size = [], 0
     for row in benchmark.select("item_id", "text").distinct().toLocalIterator():
         text = normalised(row.text)
-        # Below this length the lemma promises no shared q-gram.
-        if len(text) >= 2 * GRAM:
+        if len(text) >= max(1, shortest):
             block.append((row.item_id, text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -146,21 +191,31 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple]]:
     yield block
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id``, ``edits`` and ``end_at`` for each item that a document holds.
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shortest: int = 1) -> DataFrame:
+    """``doc_id``, ``item_id``, ``edits``, ``end_at`` and ``whole`` for each item that a document holds.
 
     An item counts as held if at most ``EDIT_SHARE`` of its characters are
-    edited; ``end_at`` is where its best occurrence ends in the normalised text.
-    Null and empty texts hold nothing.  Items under 16 characters are not
-    searched, as such short strings occur by chance.  Repeated rows give repeated results.
+    edited, or of those of one of its passages (then it is not ``whole``).
+    ``end_at`` is where the best occurrence ends in the normalised text.  Items
+    under 16 characters must occur exactly and not inside a longer word; those
+    under ``shortest`` characters are left out.  Null and empty texts hold
+    nothing.  Repeated rows give repeated results.
     """
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, edits int, end_at long"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, edits int, end_at long, whole boolean"
     found = docs.sparkSession.createDataFrame([], schema)
-    for rows in _blocks(benchmark):
+    for rows in _blocks(benchmark, shortest):
         shared = docs.sparkSession.sparkContext.broadcast(rows)
 
         def search(batches, shared=shared):
-            items = Items(shared.value)
+            # Below this length the lemma promises no shared q-gram.
+            items = Items([r for r in shared.value if len(r[1]) >= 2 * GRAM])
+            short = [r for r in shared.value if len(r[1]) < 2 * GRAM]
+
+            def look() -> None:
+                out.extend(_search(items, keys, texts))
+                if short:
+                    out.extend(_search_short(short, keys, texts))
+
             for batch in batches:
                 keys, texts, size, out = [], [], 0, []
                 for key, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -168,11 +223,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     texts.append(normalised(text.as_py()))
                     size += len(texts[-1])
                     if size > PIECE_CHARS:
-                        out += _search(items, keys, texts)
+                        look()
                         keys, texts, size = [], [], 0
-                out += _search(items, keys, texts)
+                look()
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["doc_id", "item_id", "edits", "end_at"]).cast(target)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["doc_id", "item_id", "edits", "end_at", "whole"]).cast(target)
 
         from pyspark.sql.pandas.types import to_arrow_schema
         target = to_arrow_schema(found.schema)
@@ -181,5 +236,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; their columns stay as they are."""
-    return docs.join(find_benchmark_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item; their columns stay as they are.
+
+    Items under 16 characters drop no document, as such strings occur by chance.
+    Documents without doc_id or text stay.  Repeated rows stay or go together.
+    """
+    return docs.join(find_benchmark_items(docs, benchmark, shortest=2 * GRAM).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
