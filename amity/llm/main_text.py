@@ -4,9 +4,9 @@ Pages of a host share templates.  Merging their element trees shows which
 places hold the same content on page after page (menus, notices) and which hold
 something new each time.  The importance of a place is the entropy-based
 diversity of what it holds and of how much it holds; places of low importance
-are removed from every page.  A branch of the tree is noise if all its places
-are, so judging places removes the same text as judging branches.  The tree is
-built from all text of the pages.  Names and classes that say what an element
+are removed from every page.  A place is a branch that holds text as a whole: a
+heading or paragraph that many pages share stays where the branch around it
+differs from page to page.  The tree is built from all text of the pages.  Names and classes that say what an element
 is (navigation, footers, adverts, comments) are looked at afterwards, for what
 differs from page to page and for hosts with few pages.
 """
@@ -18,7 +18,7 @@ import re
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.llm.common import written
@@ -35,6 +35,8 @@ _SPACE = re.compile(r"[ \t\n\x0b\x0c\r\xa0]+")
 _DIGITS = re.compile(r"\d+")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that are judged with the branch around them.
+_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th tr tbody thead tfoot caption figcaption blockquote pre address summary legend".split())
 #: Opening one of these ends an open element of the second group.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SIDE_ELEMENTS = frozenset("nav header footer aside form button dialog menu head".split())
@@ -45,7 +47,8 @@ BLOCKS = "array<struct<place:string,text:string,aside:boolean>>"
 def page_blocks(source: str) -> list[tuple[str, str, bool]]:
     """(place, text, aside) of all text blocks of a page.
 
-    A place is the path of element names and classes that leads to the block.
+    A place is the path of element names and classes that leads to the branch
+    around the block, or to the block itself if it has a class, id or role.
     ``aside`` tells whether names say that the block is no main text.
     """
     # Open block elements: name, part of the path, numbers of the elements around it that are named as aside, whether it is in the article.
@@ -90,7 +93,8 @@ def page_blocks(source: str) -> list[tuple[str, str, bool]]:
         if name in _SIDE_ELEMENTS and not (article and name == "header") or not _SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels)):
             sides += 1
             within = (*within, sides)
-        stack.append((name, f"{path}/{name}.{_DIGITS.sub('0', labels)}", within, article or name in ("article", "main") or labels == "main"))
+        branch = path if name in _TEXT and not labels else f"{path}/{name}.{_DIGITS.sub('0', labels)}"
+        stack.append((name, branch, within, article or name in ("article", "main") or labels == "main"))
     parts.append(source[at:])
     close_block()
     wrappers = _wrappers(blocks)
@@ -118,13 +122,8 @@ def _wrappers(blocks: list[tuple[str, str, tuple[int, ...], bool]]) -> set[int]:
     return {side for side in held if 2 * held[side] > everything or in_article > plain and 2 * held_article[side] > in_article}
 
 
-def _entropy(counts: Column, total: Column) -> Column:
-    """Evenness of something seen once in each of ``counts`` pages out of ``total``: 0 if on one page, 1 if on all."""
-    return F.when(total > 1, F.log(counts) / F.log(total)).otherwise(0.0)
-
-
 def low_importance_places(blocks: DataFrame) -> DataFrame:
-    """``host`` and ``low``: the places of a host that hold much the same on most pages.
+    """``host`` and ``low``: the places of a host that hold much the same on most pages, with all that is inside them.
 
     ``blocks`` has host and blocks.  Pages with equal main text by their names
     count once, so copies of an article do not make it look like a template.
@@ -134,17 +133,23 @@ def low_importance_places(blocks: DataFrame) -> DataFrame:
     pages = blocks.select("host", F.xxhash64(main).alias("page"), places.alias("places")).groupBy("host", "page").agg(F.min("places").alias("places"))
     held = pages.select("host", "page", F.inline("places"))
     sizes = held.groupBy("host", "place", "page").agg(F.count(F.lit(1)).alias("blocks"))
-    seen = sizes.groupBy("host", "place").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    # Counts are reduced before a place's rows meet, however many pages its host has.
+    log = lambda n: F.log(F.col(n))
     # How much a place holds: the same number of blocks on every page is a sign of a template.
     amount = (sizes.groupBy("host", "place", "blocks").agg(F.count(F.lit(1)).alias("same"))
-              .join(seen, ["host", "place"])
-              .groupBy("host", "place").agg(F.sum(-F.col("same") / F.col("pages") * F.log(F.col("same") / F.col("pages")) / F.log("pages")).alias("presentation")))
+              .groupBy("host", "place").agg(F.sum("same").alias("pages"), F.sum(F.col("same") * log("same")).alias("alike")))
     content = (held.distinct().groupBy("host", "place", "content").agg(F.count(F.lit(1)).alias("same"))
-               .join(seen, ["host", "place"])
-               .groupBy("host", "place").agg((1 - F.avg(_entropy(F.col("same"), F.col("pages")))).alias("diversity")))
-    return (content.join(amount, ["host", "place"])
-            .where(1 - (1 - F.col("diversity")) * (1 - F.col("presentation")) < LEAST_IMPORTANCE)
-            .groupBy("host").agg(F.collect_set("place").alias("low")))
+               .groupBy("host", "place").agg(F.avg(log("same")).alias("shared")))
+    # Evenness from 0 (all the same) to 1 (all different).
+    presentation, diversity = 1 - F.col("alike") / F.col("pages") / log("pages"), 1 - F.col("shared") / log("pages")
+    importance = 1 - (1 - diversity) * (1 - presentation)
+    judged = written(amount.where(F.col("pages") >= LEAST_PAGES).join(content, ["host", "place"])
+                     .select("host", "place", (importance < LEAST_IMPORTANCE).alias("low")), "judged-places")
+    # A branch with an important one inside is important as a whole.
+    steps = F.split("place", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    important = judged.where("not low").select("host", F.explode(around).alias("place")).distinct()
+    return judged.where("low").join(important, ["host", "place"], "left_anti").groupBy("host").agg(F.collect_set("place").alias("low"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

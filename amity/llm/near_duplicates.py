@@ -226,6 +226,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, with the columns of the input."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, with the columns of the input.
+
+    Rows are judged one by one, whatever their doc_id: of repeated rows one
+    stays, and rows that share a doc_id but not a text do not affect each other.
+    The first row of a group stays, in the order in which Spark reads them.  Rows
+    without words all stay.  An empty table gives an empty result.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("doc")), "rows")
+    dropped = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "doc.text")).where("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select("doc.*")

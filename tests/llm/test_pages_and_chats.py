@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -36,7 +38,33 @@ def test_unnamed_furniture_of_a_small_host_is_removed(spark):
     page = "<div class=top><p>Home</p><p>Shop</p></div><article><p>Written for you by us</p><div><p>Story {0}</p></div></article><div class=end>All rights reserved</div>"
     rows = [(i, "http://small.example/x", page.format(i % 4)) for i in (0, 1, 2, 3, 4, 8, 9)]
     found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    assert {r.page_id: r.text for r in found} == {i: f"Story {i % 4}" for i, *_ in rows}
+    assert {r.page_id: r.text for r in found} == {i: f"Written for you by us\nStory {i % 4}" for i, *_ in rows}
+
+
+def test_headings_that_articles_share_stay(spark):
+    """An article loses nothing, while an unnamed menu goes, with and without an article element."""
+    for tag in ("article", "div"):
+        page = f"<div><ul><li>Home<li>Shop</ul></div><{tag}><h1>Story {{0}}</h1><p>Told by {{0}}{{0}}</p><h2>Sources</h2><p>Book {{0}}</p></{tag}><div><span>Call us</span></div>"
+        page = page.replace("<div><ul>", "<div class=a><ul>").replace("<div><span>", "<div class=b><span>")
+        rows = [(i, "http://c.example/x", page.format(i)) for i in range(5)]
+        found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        assert {r.page_id: r.text for r in found} == {i: f"Story {i}\nTold by {i}{i}\nSources\nBook {i}" for i in range(5)}
+
+
+def test_no_pages(spark):
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
+def test_given_articles_are_kept_whole(spark, data_root):
+    """The text of every sample page is that of its article element, which holds only headings and paragraphs."""
+    for sample in ("odd", "sf0.01"):
+        pages = spark.read.parquet(f"{data_root}/{sample}/pages.parquet")
+        texts = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+        for r in pages.collect():
+            article = re.search(r"<article\b[^>]*>(.*?)</article>", r.html or "", re.S)
+            blocks = re.split(r"</?(?:p|h\d)\b[^>]*>", article[1]) if article else []
+            plain = [" ".join(html.unescape(re.sub(r"</?b>", "", text).replace("<br>", " ")).split()) for text in blocks]
+            assert texts[r.page_id] == "\n".join(filter(None, plain)), r.page_id
 
 
 def test_repeated_branches_of_a_host_are_removed(spark):
