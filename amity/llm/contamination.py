@@ -64,7 +64,7 @@ class Items:
         short = np.minimum(self.lengths, PASSAGE)
         # A passage needs fewer q-grams than a whole item.
         self.needed = np.maximum(1, short - GRAM + 1 - GRAM * (short * EDIT_SHARE).astype(np.int64))
-        grams = [_grams(t) for t in self.texts]
+        self.grams = grams = [_grams(t) for t in self.texts]
         hashes = np.concatenate([*grams, np.empty(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
         self.item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])[order]
@@ -126,9 +126,6 @@ def _occurrence(plain: str, item: np.ndarray, text: str, characters: np.ndarray,
     if exact >= 0:
         return 0, exact + len(plain)
     budget = int(len(plain) * EDIT_SHARE)
-    near = characters[max(first - budget, 0):max(last + budget, 0) + len(plain)]
-    if np.isin(_grams(item), _grams(near)).sum() < len(plain) - GRAM + 1 - GRAM * budget:
-        return None
     edits, end = align(item, characters, first, last)
     return (edits, end) if edits <= budget else None
 
@@ -149,12 +146,16 @@ def _search(items: Items, keys: list, texts: list[str]) -> Iterator[tuple]:
                 continue
             start, text = int(starts[which]), texts[which]
             inside = characters[start:start + len(text)]
-            whole = _occurrence(plain, items.texts[item], text, inside, low - start, high - start)
+            near = inside[max(low - start - budget, 0):max(high - start + budget, 0) + len(plain)]
+            # Of the item's q-grams, how many up to each place occur around here.
+            shared = np.append(0, np.cumsum(np.isin(items.grams[item], _grams(near))))
+            enough = lambda at, length: shared[at + length - GRAM + 1] - shared[at] >= length - GRAM + 1 - GRAM * int(length * EDIT_SHARE)
+            whole = enough(0, len(plain)) and _occurrence(plain, items.texts[item], text, inside, low - start, high - start)
             if whole:
                 best = min(best, (False, *whole))
             elif best[:2] > (True, 0) and len(plain) > PASSAGE:
                 for at in [*range(0, len(plain) - PASSAGE, PASSAGE // 2), len(plain) - PASSAGE]:
-                    part = _occurrence(plain[at:at + PASSAGE], items.texts[item][at:at + PASSAGE], text, inside, low - start + at, high - start + at)
+                    part = enough(at, PASSAGE) and _occurrence(plain[at:at + PASSAGE], items.texts[item][at:at + PASSAGE], text, inside, low - start + at, high - start + at)
                     best = min(best, (True, *part)) if part else best
             if best[2]:
                 found[which, item] = best
