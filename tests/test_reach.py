@@ -8,8 +8,9 @@ from collections import Counter
 
 import pytest
 
+from amity.operators.closeness import closest_users
 from amity.operators.triangles import estimate_triangles
-from amity.plans import changes, people, reach
+from amity.plans import changes, inputs, people, reach
 from tests.conftest import write_tables
 
 
@@ -88,6 +89,30 @@ def test_random_walk_scores(spark, folder):
     assert [r.score for r in rows] == pytest.approx([near[u] for u in best], rel=1e-3)
 
 
+def _share_found(rows, k: int) -> float:
+    """Share of the wanted people that were found, as a mean over all users with a list."""
+    found, shares = {}, []
+    for row in sorted(rows, key=lambda r: (r.user_id, r["rank"])):
+        found.setdefault(row.user_id, []).append(row.close_user_id)
+        assert row["rank"] == len(found[row.user_id]) <= k and row.close_user_id != row.user_id
+    for user in filter(LISTS.get, NODES):
+        scores = {v: score for v, score in _scores({user: 1.0}).items() if v != user and score > 1e-12}
+        wanted = sorted(scores.values(), reverse=True)[:k]
+        shares.append(sum(scores.get(v, 0) >= wanted[-1] * (1 - 1e-6) for v in found[user]) / len(wanted))
+    assert set(found) == set(filter(LISTS.get, NODES))
+    return sum(shares) / len(shares)
+
+
+def test_closest_users(spark, folder):
+    rows = reach.closest_users_per_user(spark, folder).collect()
+    assert _share_found(rows, 20) >= 0.9
+    # The path is longer than the usual number of steps, and its end has nobody to list.
+    assert {r.close_user_id for r in rows if r.user_id == 100} == {*range(101, 110)}
+    edges = inputs.edges(spark, folder)
+    assert _share_found(closest_users(edges, 5, kept=50, steps=40).collect(), 5) == 1
+    assert closest_users(edges.limit(0)).isEmpty()
+
+
 def test_daily_active_users(spark, scratch):
     chooser = random.Random(3)
     events = [(i, *chooser.sample(range(1, 2000), 2), "add", minute, minute + 1) for i, minute in enumerate(chooser.choices(range(3 * 1440), k=3000))]
