@@ -11,6 +11,8 @@ are ever enumerated.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,25 @@ def estimate_triangles(pairs: DataFrame, log_entries: int = SKETCH_LOG_ENTRIES)
                        F.coalesce(F.sum("shared"), F.lit(0.0)).alias("triangles_estimate"))
 
 
+def triangle_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``user_id, degree, triangles``: by how much each user's counts differ between two sets of friend pairs.
+
+    Only triangles with a pair that was made or ended are looked for.  It is
+    therefore enough to pass the pairs of everyone who gained or lost a friend.
+    Users whose counts stay the same may be missing.
+    """
+    key = ["user_a", "user_b"]
+    parts = []
+    for graph, other, sign in ((after, before, 1), (before, after, -1)):
+        changed = graph.select(*key).join(other.select(*key), key, "left_anti")
+        # A triangle with several changed pairs is found once for each of them.
+        corners = (common_neighbours(mutual_edges(graph), changed)
+                   .select(F.array_sort(F.array("user_a", "user_b", "common")).alias("corners")).distinct())
+        parts += [mutual_edges(changed).select("user_id", F.lit(sign).alias("degree"), F.lit(0).alias("triangles")),
+                  corners.select(F.explode("corners").alias("user_id"), F.lit(0).alias("degree"), F.lit(sign).alias("triangles"))]
+    return reduce(DataFrame.unionByName, parts).groupBy("user_id").agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
+
+
 def triangles_per_user(pairs: DataFrame) -> DataFrame:
     """``user_id, degree, triangles`` for every user with an edge (0 triangles allowed)."""
     tri = list_triangles(pairs)
