@@ -1,12 +1,12 @@
 """Triangles of mutual friendships.
 
-A triangle is three users who are pairwise friend pairs.  Triangles are found
-with the same degree-ordered common-neighbour join as common friends, run on
-the mutual graph: for each friend pair (a, b) the common neighbours ``c`` in
-the mutual graph close a triangle.  Every triangle is found once per edge, so
-keeping ``c > user_b`` (with ``user_a < user_b``) lists it exactly once.
-The work is bounded by ``m * sqrt(m)`` and no vertex's pairs of neighbours
-are ever enumerated.
+A triangle is three users who are pairwise friend pairs.  Users are put in
+order of how many friends they have, and each keeps a list of the friends after
+them.  No such list is longer than ``sqrt(2 m)`` for ``m`` friend pairs, not
+even that of a user whom everybody knows.  For each friend pair the rest of the
+first user's list travels once, as one array, to the second user's list; what
+both hold closes a triangle.  So every triangle is found once, and what is sent
+is bounded by ``m * sqrt(m)`` ids.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amity.functions import canonical_pair
 from amity.operators.common import common_neighbours
 from amity.operators.edges import mutual_edges, out_degrees
+from amity.session import written
 
 #: Binary logarithm of the entries that a sketch keeps: up to 4096 users it is exact, and
 #: beyond that the standard error is 1.6%.
@@ -29,16 +31,45 @@ def mutual_degrees(pairs: DataFrame) -> DataFrame:
     return out_degrees(mutual_edges(pairs))
 
 
-def triangle_closures(pairs: DataFrame) -> DataFrame:
-    """``user_a, user_b, common``: every (edge, third vertex) of a triangle (3 rows per triangle)."""
-    return common_neighbours(mutual_edges(pairs), pairs, mutual_degrees(pairs))
+def later_friends(links: DataFrame) -> DataFrame:
+    """``user_id, later, unanswered, ignored``: everyone's friends who have more friends than they do, fewest first; ties by id.
+
+    ``links`` are ``user_a, user_b, side``, with a ``side`` of 0 for friend pairs,
+    1 where only ``user_a`` lists the other and -1 where only ``user_b`` does.
+    All of them are in ``later``.  Those who do not list the user back are also in
+    ``unanswered``, and those whom the user does not list in ``ignored``.
+    """
+    degrees = mutual_degrees(links)
+    rank = lambda user: degrees.select(F.col("user_id").alias(f"user_{user}"), F.struct("degree", "user_id").alias(user))
+    ranked = links.join(rank("a"), "user_a").join(rank("b"), "user_b")
+    friend = F.struct(F.greatest("a", "b").alias("rank"), F.when(F.col("a") < F.col("b"), F.col("side")).otherwise(-F.col("side")).alias("side"))
+    lists = ranked.groupBy(F.least("a", "b")["user_id"].alias("user_id")).agg(F.array_sort(F.collect_list(friend)).alias("all"))
+    only = lambda side: F.filter("all", lambda x: x["side"] == side)["rank"]["user_id"]
+    return lists.select("user_id", F.col("all")["rank"]["user_id"].alias("later"), only(1).alias("unanswered"), only(-1).alias("ignored"))
+
+
+def _corners(links: DataFrame) -> DataFrame:
+    """``low, high, third`` of every triangle of ``links``, once, in the order of :func:`later_friends`.
+
+    The lists of ``low`` and ``high`` that tell who does not list whom come with it.
+    """
+    later = written(later_friends(links), "later-friends")
+    marks = lambda user: [F.col(name).alias(f"{user}_{name}") for name in ("unanswered", "ignored")]
+    rest = (later.select(F.col("user_id").alias("low"), "later", *marks("low"), F.posexplode("later").alias("at", "high"))
+            .where(F.col("at") + 1 < F.size("later")).withColumn("rest", F.slice("later", F.col("at") + 2, F.size("later"))).drop("later", "at"))
+    # The lists are short, so they are looked up by hash and the arrays on their way are never sorted.
+    lists = later.select(F.col("user_id").alias("high"), "later", *marks("high")).hint("shuffle_hash")
+    return rest.join(lists, "high").select("*", F.explode(F.array_intersect("rest", "later")).alias("third")).drop("rest", "later")
+
+
+def _friends(pairs: DataFrame) -> DataFrame:
+    return pairs.select("user_a", "user_b", F.lit(0).alias("side"))
 
 
 def list_triangles(pairs: DataFrame) -> DataFrame:
     """``user_a < user_b < user_c`` for every triangle."""
-    closures = triangle_closures(pairs)
-    return (closures.where(F.col("common") > F.col("user_b"))
-            .select("user_a", "user_b", F.col("common").alias("user_c")))
+    corners = _corners(_friends(pairs)).select(F.array_sort(F.array("low", "high", "third")).alias("c"))
+    return corners.select(*[F.col("c")[i].alias(name) for i, name in enumerate(("user_a", "user_b", "user_c"))])
 
 
 def estimate_triangles(pairs: DataFrame, log_entries: int = SKETCH_LOG_ENTRIES) -> DataFrame:
@@ -83,8 +114,40 @@ def triangle_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def triangles_per_user(pairs: DataFrame) -> DataFrame:
     """``user_id, degree, triangles`` for every user with an edge (0 triangles allowed)."""
-    tri = list_triangles(pairs)
-    per_user = (tri.select(F.explode(F.array("user_a", "user_b", "user_c")).alias("user_id"))
+    per_user = (_corners(_friends(pairs)).select(F.explode(F.array("low", "high", "third")).alias("user_id"))
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("triangles")))
     return (mutual_degrees(pairs).join(per_user, "user_id", "left")
             .select("user_id", "degree", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
+
+
+def common_of_friends(pairs: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """``user_a, user_b, common`` for every id that both users of a friend pair list.
+
+    ``pairs`` are all friend pairs of ``edges``; without ``edges`` nobody lists
+    anyone but friends.  Gives the rows of :func:`common_neighbours` for these
+    pairs, but each three users are found once instead of once per pair.
+    """
+    links = _friends(pairs)
+    if edges is not None:
+        a, b = canonical_pair("user_id", "friend_id")
+        side = F.sum(F.when(F.col("user_id") < F.col("friend_id"), 1).otherwise(-1)).cast("int")
+        links = links.union(written(edges.groupBy(a.alias("user_a"), b.alias("user_b")).agg(side.alias("side")).where("side != 0"), "one-way-links"))
+    low, high, third = "low", "high", "third"
+
+    def lists(one: str, other: str) -> F.Column:
+        """Whether ``one`` lists ``other``."""
+        first, second, absent = (one, other, "ignored") if (one, other) in ((low, high), (low, third), (high, third)) else (other, one, "unanswered")
+        return ~F.array_contains(f"{first}_{absent}", F.col(second))
+
+    def shared(one: str, other: str, common: str) -> F.Column:
+        holds = lists(one, other) & lists(other, one) & lists(one, common) & lists(other, common)
+        return F.struct(F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b"), F.when(holds, F.col(common)).alias("common"))
+
+    return _corners(links).select(F.inline(F.array(shared(low, high, third), shared(low, third, high), shared(high, third, low)))).where("common is not null")
+
+
+def count_common_of_friends(pairs: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """``user_a, user_b, mutual_count`` for all friend ``pairs``, 0 included; see :func:`common_of_friends`."""
+    found = common_of_friends(pairs, edges).select("user_a", "user_b", F.lit(1).alias("n"))
+    return (pairs.select("user_a", "user_b", F.lit(0).alias("n")).unionByName(found)
+            .groupBy("user_a", "user_b").agg(F.sum("n").alias("mutual_count")))
