@@ -34,6 +34,7 @@ from amity.operators.profiles import (
     with_average,
 )
 from amity.operators.ranking import text_key, top_k
+from amity.operators.triangles import common_of_friends
 from amity.plans import inputs
 from amity.session import new_run_dir
 from amity.sources import layouts
@@ -62,7 +63,7 @@ def requested_friend_mutuals(edges: DataFrame, requested: DataFrame) -> DataFram
 def all_mutual_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and list the common friends of every friend pair that has any."""
     edges = inputs.edges(spark, tables_dir)
-    return collect_common(common_neighbours(edges, inputs.pairs(spark, tables_dir)))
+    return collect_common(common_of_friends(inputs.pairs(spark, tables_dir), edges))
 
 
 def mutual_friends_report(spark: SparkSession, tables_dir: str,
