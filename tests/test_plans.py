@@ -8,6 +8,7 @@ from amity.operators.common import collect_common, common_neighbours
 from amity.operators.edges import friend_pairs
 from amity.operators.ranking import top_k
 from amity.plans import inputs
+from amity.sources import adjacency
 from tests.registry import job
 
 PLAIN_JOBS = ["all_mutual_counts", "address_average_join", "user_ages", "friend_recommendations",
@@ -39,3 +40,10 @@ def test_pair_filter_reaches_the_scan(spark, data_root):
     plan = _plan(edges.where(edges.user_id.isin(1, 2)))
     pushed = plan[plan.find("PushedFilters:"):]
     assert "In(user_id" in pushed.split("]")[0]
+
+
+def test_friend_pairs_take_one_shuffle(spark):
+    lines = ["1\t2,3,2", "2\t1", "1\t2", "3\t4,3,x", "4\t3"]
+    links = adjacency.friend_links(spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string"))
+    assert sorted(tuple(r) for r in links.collect()) == [(1, 2, 3), (1, 3, 1), (3, 4, 3)]
+    assert _plan(links).split("Initial Plan")[-1].count("Exchange") == 1
