@@ -1,8 +1,8 @@
 """Triangles of mutual friendships.
 
 A triangle is three users who are pairwise friend pairs.  Users are put in
-order of how many friends they have, and each keeps a list of the friends after
-them.  No such list is longer than ``sqrt(2 m)`` for ``m`` friend pairs, not
+an order in which popular ones come last, and each keeps a list of the friends
+after them.  No such list is longer than ``sqrt(2 m)`` for ``m`` friend pairs, not
 even that of a user whom everybody knows.  For each friend pair the rest of the
 first user's list travels once, as one array, to the second user's list; what
 both hold closes a triangle.  So every triangle is found once, and what is sent
@@ -32,34 +32,45 @@ def mutual_degrees(pairs: DataFrame) -> DataFrame:
 
 
 def later_friends(links: DataFrame) -> DataFrame:
-    """``user_id, later, unanswered, ignored``: everyone's friends who have more friends than they do, fewest first; ties by id.
+    """``user_id, later, unanswered, ignored``: everyone's friends who come after them.
+
+    First come users with few friends, by id, then all others by how many friends
+    they have; ties by id.  "Few" is well below ``sqrt(m)`` for ``m`` links, so the
+    others are at most ``32 * sqrt(m)`` users and only their numbers of friends
+    have to be looked up.  The lists hold ids of four bytes where all ids fit.
 
     ``links`` are ``user_a, user_b, side``, with a ``side`` of 0 for friend pairs,
     1 where only ``user_a`` lists the other and -1 where only ``user_b`` does.
     All of them are in ``later``.  Those who do not list the user back are also in
     ``unanswered``, and those whom the user does not list in ``ignored``.
     """
-    degrees = mutual_degrees(links)
-    rank = lambda user: degrees.select(F.col("user_id").alias(f"user_{user}"), F.struct("degree", "user_id").alias(user))
-    ranked = links.join(rank("a"), "user_a").join(rank("b"), "user_b")
+    count, least, greatest = links.agg(F.count(F.lit(1)), F.min("user_a"), F.max("user_b")).first()
+    ids = "array<int>" if count and -2 ** 31 <= least and greatest < 2 ** 31 else "array<bigint>"
+    popular = written(mutual_degrees(links).where(F.col("degree") > int(count ** 0.5 / 16)), "popular-users")
+    rank = lambda user: F.broadcast(popular.select(F.col("user_id").alias(f"user_{user}"), F.col("degree").alias(f"degree_{user}")))
+    place = lambda user: F.struct(F.coalesce(f"degree_{user}", F.lit(0)).alias("degree"), F.col(f"user_{user}").alias("user_id")).alias(user)
+    ranked = links.join(rank("a"), "user_a", "left").join(rank("b"), "user_b", "left").select("side", place("a"), place("b"))
     friend = F.struct(F.greatest("a", "b").alias("rank"), F.when(F.col("a") < F.col("b"), F.col("side")).otherwise(-F.col("side")).alias("side"))
     lists = ranked.groupBy(F.least("a", "b")["user_id"].alias("user_id")).agg(F.array_sort(F.collect_list(friend)).alias("all"))
-    only = lambda side: F.filter("all", lambda x: x["side"] == side)["rank"]["user_id"]
-    return lists.select("user_id", F.col("all")["rank"]["user_id"].alias("later"), only(1).alias("unanswered"), only(-1).alias("ignored"))
+    only = lambda side: F.filter("all", lambda x: x["side"] == side)["rank"]["user_id"].cast(ids)
+    return lists.select("user_id", F.col("all")["rank"]["user_id"].cast(ids).alias("later"), only(1).alias("unanswered"), only(-1).alias("ignored"))
 
 
 def _corners(links: DataFrame) -> DataFrame:
     """``low, high, third`` of every triangle of ``links``, once, in the order of :func:`later_friends`.
 
-    The lists of ``low`` and ``high`` that tell who does not list whom come with it.
+    The lists of ``low`` and ``high`` that tell who does not list whom come with
+    it as ``low_marks`` and ``high_marks``, NULL where both are empty.
     """
-    later = written(later_friends(links), "later-friends")
-    marks = lambda user: [F.col(name).alias(f"{user}_{name}") for name in ("unanswered", "ignored")]
-    rest = (later.select(F.col("user_id").alias("low"), "later", *marks("low"), F.posexplode("later").alias("at", "high"))
-            .where(F.col("at") + 1 < F.size("later")).withColumn("rest", F.slice("later", F.col("at") + 2, F.size("later"))).drop("later", "at"))
+    marks = F.when((F.size("unanswered") > 0) | (F.size("ignored") > 0), F.struct("unanswered", "ignored"))
+    later = written(later_friends(links).select("user_id", "later", marks.alias("marks")), "later-friends")
+    rest = (later.select(F.col("user_id").alias("low"), "later", F.col("marks").alias("low_marks"), F.posexplode("later").alias("at", "high"))
+            .where(F.col("at") + 1 < F.size("later")).withColumn("rest", F.slice("later", F.col("at") + 2, F.size("later")))
+            .select("low", F.col("high").cast("bigint").alias("high"), "low_marks", "rest"))
     # The lists are short, so they are looked up by hash and the arrays on their way are never sorted.
-    lists = later.select(F.col("user_id").alias("high"), "later", *marks("high")).hint("shuffle_hash")
-    return rest.join(lists, "high").select("*", F.explode(F.array_intersect("rest", "later")).alias("third")).drop("rest", "later")
+    lists = later.select(F.col("user_id").alias("high"), "later", F.col("marks").alias("high_marks")).hint("shuffle_hash")
+    return (rest.join(lists, "high").select("*", F.explode(F.array_intersect("rest", "later")).alias("third"))
+            .withColumn("third", F.col("third").cast("bigint")).drop("rest", "later"))
 
 
 def _friends(pairs: DataFrame) -> DataFrame:
@@ -123,8 +134,9 @@ def triangles_per_user(pairs: DataFrame) -> DataFrame:
 def common_of_friends(pairs: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """``user_a, user_b, common`` for every id that both users of a friend pair list.
 
-    ``pairs`` are all friend pairs of ``edges``; without ``edges`` nobody lists
-    anyone but friends.  Gives the rows of :func:`common_neighbours` for these
+    ``pairs`` are all friend pairs and ``edges`` the listings, of which those
+    between friends may be left out; without ``edges`` nobody lists anyone but
+    friends.  Gives the rows of :func:`common_neighbours` for these
     pairs, but each three users are found once instead of once per pair.
     """
     links = _friends(pairs)
@@ -137,7 +149,7 @@ def common_of_friends(pairs: DataFrame, edges: DataFrame | None = None) -> DataF
     def lists(one: str, other: str) -> F.Column:
         """Whether ``one`` lists ``other``."""
         first, second, absent = (one, other, "ignored") if (one, other) in ((low, high), (low, third), (high, third)) else (other, one, "unanswered")
-        return ~F.array_contains(f"{first}_{absent}", F.col(second))
+        return ~F.coalesce(F.array_contains(F.col(f"{first}_marks")[absent], F.col(second)), F.lit(False))
 
     def shared(one: str, other: str, common: str) -> F.Column:
         holds = lists(one, other) & lists(other, one) & lists(one, common) & lists(other, common)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from amity.operators.edges import friend_pairs
+from amity.operators.edges import friend_pairs, one_way_edges
 from amity.operators.triangles import common_of_friends, count_common_of_friends, later_friends, list_triangles
 
 
@@ -33,3 +33,20 @@ def test_friends_in_common_with_a_user_whom_everybody_knows(spark):
     # What is sent for a friend pair is part of one list, and no list grows with the number of friends.
     longest = max(len(r.later) for r in later_friends(pairs.selectExpr("*", "0 as side")).collect())
     assert longest <= (2 * len(friends)) ** 0.5
+
+
+def test_only_popular_users_are_looked_up(spark):
+    """The lists are made with one shuffle of the links, and listings between friends are not needed."""
+    edges = spark.createDataFrame(sorted(_graph()), "user_id bigint, friend_id bigint")
+    pairs = friend_pairs(edges)
+    counts = lambda listed: {tuple(r) for r in count_common_of_friends(pairs, listed).collect()}
+    assert counts(one_way_edges(edges)) == counts(edges)
+    links = spark.createDataFrame(pairs.selectExpr("*", "0 as side").collect(), "user_a bigint, user_b bigint, side int")
+    plan = later_friends(links)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_ids_of_more_than_four_bytes(spark):
+    far = 2 ** 40
+    pairs = spark.createDataFrame([(1, 2), (1, far), (2, far), (far, far + 1)], "user_a bigint, user_b bigint")
+    assert [tuple(r) for r in list_triangles(pairs).collect()] == [(1, 2, far)]
