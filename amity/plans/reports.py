@@ -62,8 +62,7 @@ def requested_friend_mutuals(edges: DataFrame, requested: DataFrame) -> DataFram
 
 def all_mutual_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and list the common friends of every friend pair that has any."""
-    edges = inputs.edges(spark, tables_dir)
-    return collect_common(common_of_friends(inputs.pairs(spark, tables_dir), edges))
+    return collect_common(common_of_friends(inputs.pairs(spark, tables_dir), inputs.one_way(spark, tables_dir)))
 
 
 def mutual_friends_report(spark: SparkSession, tables_dir: str,
