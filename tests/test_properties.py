@@ -9,6 +9,7 @@ import random
 import pytest
 
 from amity.operators.recommend import popular_ids, recommend
+from amity.operators.two_steps import count_two_steps
 from amity.plans import graph, reach, reports
 from tests.conftest import write_tables
 
@@ -108,6 +109,8 @@ def test_friends_of_friends_brute_force_and_estimate(spark, rand):
         want[u] = (len(vs), len(reach2))
     got = {r.user_id: (r.friends, r.fof) for r in graph.friends_of_friends_count(spark, folder).collect()}
     assert got == want
+    edges = spark.createDataFrame([(u, v) for u, vs in lists.items() for v in vs], "user_id long, friend_id long")
+    assert {r.user_id: (r.friends, r.fof) for r in count_two_steps(edges, long_list=5).collect()} == want
     est = {r.user_id: r.fof_estimate for r in graph.approx_friends_of_friends_count(spark, folder).collect()}
     for u, (_, fof) in want.items():
         assert abs(est[u] - fof) <= max(0.05 * fof, 2)
