@@ -99,6 +99,7 @@ def test_recommendations_through_many_popular_users(spark):
                         if w != u and w not in vs and u not in ws and vs & ws)
         want |= {(u, w, -n, rank) for rank, (n, w) in enumerate(shared[:10], start=1)}
     assert {tuple(r) for r in recommend(edges).collect()} == want
+    assert {tuple(r) for r in recommend(edges, long_list=40).collect()} == want
 
 
 def test_friends_of_friends_brute_force_and_estimate(spark, rand):
