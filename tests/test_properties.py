@@ -9,7 +9,7 @@ import random
 import pytest
 
 from amity.operators.recommend import popular_ids, recommend
-from amity.operators.two_steps import count_two_steps
+from amity.operators.two_steps import count_two_steps, estimate_two_steps
 from amity.plans import graph, reach, reports
 from tests.conftest import write_tables
 
@@ -195,3 +195,15 @@ def test_similar_pairs_bounds_on_planted_copies(spark, scratch):
     assert len(high) >= 20
     assert sum(p in got for p in high) >= 0.95 * len(high)
     assert all(exact[p] >= 0.4 and abs(got[p] - exact[p]) <= 0.1 for p in got)
+
+
+def test_estimated_reach_from_parts_of_long_lists(spark):
+    """Everyone reaches far more ids than the estimate looks at, half of them through one very long list."""
+    chooser = random.Random(12)
+    lists = {u: set(chooser.sample(range(8_000), 40)) - {u} | {0} for u in range(1, 150)} | {0: set(range(1, 4_000))}
+    lists |= {u: set(chooser.sample(range(8_000), 40)) - {u} for u in range(150, 8_000)}
+    edges = spark.createDataFrame([(u, v) for u, vs in lists.items() for v in vs], "user_id long, friend_id long")
+    exact = {r.user_id: r.fof for r in count_two_steps(edges).collect()}
+    errors = [abs(r.fof_estimate / exact[r.user_id] - 1) for r in estimate_two_steps(edges, sample=400).collect()]
+    # The standard error is 5%.
+    assert len(errors) == 8_000 and sum(errors) / len(errors) < 0.05 and max(errors) < 0.3
