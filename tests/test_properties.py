@@ -9,6 +9,7 @@ import random
 import pytest
 
 from amity.operators.recommend import popular_ids, recommend
+from amity.operators.similar_lists import similar_lists
 from amity.operators.two_steps import count_two_steps, estimate_two_steps
 from amity.plans import graph, reach, reports
 from tests.conftest import write_tables
@@ -195,6 +196,8 @@ def test_similar_pairs_bounds_on_planted_copies(spark, scratch):
     assert len(high) >= 20
     assert sum(p in got for p in high) >= 0.95 * len(high)
     assert all(exact[p] >= 0.4 and abs(got[p] - exact[p]) <= 0.1 for p in got)
+    edges = spark.createDataFrame([(u, v) for u, vs in lists.items() for v in vs], "user_id long, friend_id long")
+    assert {(r.user_a, r.user_b): r.similarity for r in similar_lists(edges, 0.6, 5, long_list=10).collect()} == got
 
 
 def test_estimated_reach_from_parts_of_long_lists(spark):
