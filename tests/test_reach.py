@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from amity.operators import iterative
 from amity.operators.closeness import closest_users
 from amity.operators.triangles import estimate_triangles
 from amity.plans import changes, inputs, people, reach
@@ -62,6 +63,23 @@ def test_components_and_their_sizes(spark, folder):
     assert {r["size"]: r.components for r in reach.component_size_distribution(spark, folder).collect()} == sizes
 
 
+def test_components_read_the_links_without_writing_them_again(spark, monkeypatch):
+    # A dense group, a chain, a pair listed twice and a user linked to nobody else; each link points one way.
+    links = [*itertools.combinations(range(1, 71), 2), *((u + 1, u) for u in range(100, 130)), (200, 201), (201, 200), (300, 300)]
+    sizes, cut = [], iterative._cut
+
+    def counted(rows, *args):
+        rows = cut(rows, *args)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(iterative, "_cut", counted)
+    found = iterative.connected_components(spark.createDataFrame(links, "src long, dst long"))
+    expected = {u: 1 for u in range(1, 71)} | {u: 100 for u in range(100, 131)} | {200: 200, 201: 200, 300: 300}
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected.items())
+    assert max(sizes) < len(links) / 2
+
+
 def test_distances_of_requested_pairs(spark, folder):
     expected = {(a, b): hops if a in NODES and b in NODES and (hops := _hops(a).get(b, 99)) <= 6 else None for a, b in PAIRS}
     assert None in expected.values() and 6 in expected.values()
